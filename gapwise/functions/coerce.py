@@ -38,9 +38,16 @@ def field_text(fv: Column) -> Column:
     return F.try_variant_get(fv, "$", "string")
 
 
-def field_json(fv: Column) -> Column:
-    """A field as JSON text (strings keep their quotes); NULL when the field is missing."""
-    return F.to_json(fv)
+def field_json(record: Column, fv: Column, name: str) -> Column:
+    """A field as its JSON text: strings keep their quotes, numbers keep their digits as written.
+
+    NULL when the field is missing, ``null`` for a JSON null. A Variant normalises numbers (``57.0``
+    becomes ``57``), so non-string values take their text from the record itself.
+    """
+    quoted = is_json_string(fv) | F.is_variant_null(fv)
+    return F.when(fv.isNull(), F.lit(None).cast("string")).when(quoted, F.to_json(fv)).otherwise(
+        F.get_json_object(record, f"$.{name}")
+    )
 
 
 def is_json_string(fv: Column) -> Column:

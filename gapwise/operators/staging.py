@@ -87,7 +87,7 @@ def coerce_field(records: DataFrame, json_field: str, kind: str) -> DataFrame:
         "run_date",
         "indicator_name",
         "row_pos",
-        coerce.field_json(fv).alias("raw_text"),
+        coerce.field_json(F.col("record"), fv, json_field).alias("raw_text"),
         _COERCERS[kind](fv).alias("value"),
     )
 

@@ -11,9 +11,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gapwise.config import DEFAULTS
-from gapwise.operators import harmonise, quality, reconcile, staging
+from gapwise.operators import export, harmonise, history, quality, reconcile, staging
 from gapwise.plans.context import run_context
-from gapwise.sources.tables import SnapshotStore
+from gapwise.sources import snapshots
+from gapwise.sources.tables import SnapshotStore, resolve_run, run_index
 
 # --- Staging views -----------------------------------------------------------------------------
 
@@ -290,3 +291,63 @@ def wealth_gradient(spark: SparkSession, folder: str, run: str | None = None) ->
     """Poorest against richest wealth-quintile estimate per indicator, country and year."""
     ctx = run_context(spark, folder, run)
     return reconcile.wealth_gradient(ctx.stg_who(), ctx.dim(), ctx.defaults)
+
+
+# --- Snapshot scans and manifests --------------------------------------------------------------
+
+
+def scan_latest_snapshot(spark: SparkSession, folder: str) -> DataFrame:
+    """Manifest rows of the latest run over all sources; fails on an empty manifest."""
+    return snapshots.scan_latest_snapshot(SnapshotStore(spark, folder).snapshot_files)
+
+
+def scan_envelopes(spark: SparkSession, folder: str, run: str | None = None, source: str | None = None) -> DataFrame:
+    """Envelopes of one run (default latest) and source (default all), with their record counts."""
+    store = SnapshotStore(spark, folder)
+    return snapshots.scan_envelopes(store, resolve_run(store, run), source)
+
+
+def explode_rows(
+    spark: SparkSession, folder: str, run: str | None = None, source: str = DEFAULTS.estimate_feed
+) -> DataFrame:
+    """One raw record per envelope row of a run and source."""
+    store = SnapshotStore(spark, folder)
+    return snapshots.explode_rows(store.records(source), resolve_run(store, run))
+
+
+def ingest_manifest(spark: SparkSession, folder: str, run: str | None = None) -> DataFrame:
+    """Records per catalogued indicator of a run, with per-source and overall totals."""
+    store = SnapshotStore(spark, folder)
+    return snapshots.ingest_manifest(store, resolve_run(store, run))
+
+
+def run_completeness(spark: SparkSession, folder: str) -> DataFrame:
+    """Envelopes with records, empty, broken and missing, per run and source."""
+    return snapshots.run_completeness(SnapshotStore(spark, folder))
+
+
+# --- History -----------------------------------------------------------------------------------
+
+
+def revision_log(spark: SparkSession, folder: str) -> DataFrame:
+    """Estimates whose value changed between successive runs that contain them."""
+    return history.revision_log(SnapshotStore(spark, folder).estimate_records)
+
+
+def snapshot_diff(spark: SparkSession, folder: str) -> DataFrame:
+    """Records added, removed, changed and unchanged between the latest run and the one before."""
+    store = SnapshotStore(spark, folder)
+    index = run_index(store.snapshot_files)
+    return history.snapshot_diff(
+        store.estimate_records, store.survey_records, index.latest, index.previous(index.latest)
+    )
+
+
+# --- Preview -----------------------------------------------------------------------------------
+
+
+def preview_flatten(spark: SparkSession, folder: str) -> DataFrame:
+    """Raw records of the latest run of both feeds as eight text columns."""
+    ctx = run_context(spark, folder)
+    flat = export.preview_flatten(ctx.store.estimate_records, ctx.store.survey_records, ctx.run)
+    return flat.select(*export.PREVIEW_COLUMNS)

@@ -101,3 +101,11 @@ GAP_SUMMARY_SCHEMA = _schema(
     ("mean_pct", DoubleType()),
     ("dhs_higher", LongType()),
 )
+
+# The fact table merged run by run: key columns first, then the rest, and the run that wrote the row.
+_MERGE_KEY = ["country_iso3", "year", "indicator", "source"]
+MERGED_FACT_SCHEMA = StructType(
+    [f for k in _MERGE_KEY for f in FACT_SCHEMA.fields if f.name == k]
+    + [f for f in FACT_SCHEMA.fields if f.name not in _MERGE_KEY]
+    + [StructField("run_date", StringType(), True)]
+)
