@@ -14,7 +14,7 @@ Text rules (surrounding white space ignored):
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Text forms accepted as numbers.
@@ -84,3 +84,88 @@ def coerce_long(fv: Column) -> Column:
 def is_unreadable(fv: Column, coerced: Column) -> Column:
     """True when a field is present and not JSON null, yet its coercion gave NULL."""
     return fv.isNotNull() & ~F.is_variant_null(fv) & coerced.isNull()
+
+
+# --- Reading many fields of a record in one pass -----------------------------------------------
+
+
+def _from_text_double(text: Column) -> Column:
+    return F.when(text == F.lit("NaN"), F.lit(float("nan"))).when(
+        text.rlike(DOUBLE_TEXT), F.regexp_replace(text, "[dDfF]$", "").try_cast("double")
+    )
+
+
+def _from_text_integer(text: Column, sql_type: str) -> Column:
+    return F.when(text.rlike(INT_TEXT), text.try_cast(sql_type))
+
+
+KINDS = ("text", "int", "bigint", "double")
+
+
+def _sql_string(text: str) -> str:
+    """A Spark SQL string literal holding ``text`` exactly."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def _quoted(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"
+
+
+def read_fields(
+    records: DataFrame,
+    fields: list[tuple[str, str, str]],
+    keep: list[str],
+    keep_variants: bool = False,
+) -> DataFrame:
+    """Read several JSON fields of ``record`` in one parse, each as text or coerced by its kind.
+
+    ``fields`` lists (output column, JSON field, kind) with kind one of 'text', 'int', 'bigint' or
+    'double'; ``keep`` names input columns to carry along. ``from_json`` with a schema of just these
+    fields skips everything else in the record (long comments, unused fields). Text fields are read
+    as strings, which keeps a string's content unchanged and a number as written. Typed fields are
+    read as Variants, so a JSON number and a JSON string stay distinguishable; the trimmed text of a
+    string value is computed once and the rules reuse it. With ``keep_variants`` the Variant of each
+    typed field is kept as ``_f_<field>``. Malformed records give NULL fields.
+
+    The parsed fields leave through a one-row generator (``inline``): predicates on them, such as
+    ``value IS NOT NULL``, then stay above it instead of being pushed into the scan with the whole
+    parse substituted into each predicate, so every record is parsed exactly once. The projections
+    are written as SQL expressions, which Spark parses in one call each.
+    """
+    for _, _, kind in fields:
+        if kind not in KINDS:
+            raise ValueError(f"unknown field kind {kind!r}")
+    names = sorted({json_field for _, json_field, _ in fields})
+    typed = sorted({json_field for _, json_field, kind in fields if kind != "text"})
+    schema = ", ".join(f"{_quoted(n)} {'VARIANT' if n in typed else 'STRING'}" for n in names)
+    kept = [_quoted(c) for c in keep]
+    parsed = records.selectExpr(*kept, f"from_json(record, {_sql_string(schema)}) AS _s")
+    members = [f"{_sql_string('_f_' + n)}, _s.{_quoted(n)}" for n in names]
+    members += [
+        f"{_sql_string('_t_' + n)}, CASE WHEN schema_of_variant(_s.{_quoted(n)}) = 'STRING' "
+        f"THEN regexp_replace(try_variant_get(_s.{_quoted(n)}, '$', 'string'), {_sql_string(_EDGE_SPACE)}, '') END"
+        for n in typed
+    ]
+    prepared = parsed.selectExpr(*kept, f"inline(array(named_struct({', '.join(members)})))")
+    out = []
+    for column, json_field, kind in fields:
+        fv, text = _quoted("_f_" + json_field), _quoted("_t_" + json_field)
+        if kind == "text":
+            expr = f"try_variant_get({fv}, '$', 'string')" if json_field in typed else fv
+        elif kind == "double":
+            expr = (
+                f"CASE WHEN {text} IS NOT NULL THEN (CASE WHEN {text} = 'NaN' THEN double('NaN') "
+                f"WHEN {text} RLIKE {_sql_string(DOUBLE_TEXT)} "
+                f"THEN try_cast(regexp_replace({text}, '[dDfF]$', '') AS DOUBLE) END) "
+                f"ELSE try_variant_get({fv}, '$', 'double') END"
+            )
+        else:
+            sql_type = "INT" if kind == "int" else "BIGINT"
+            expr = (
+                f"CASE WHEN {text} IS NOT NULL THEN (CASE WHEN {text} RLIKE {_sql_string(INT_TEXT)} "
+                f"THEN try_cast({text} AS {sql_type}) END) "
+                f"ELSE try_variant_get({fv}, '$', '{sql_type.lower()}') END"
+            )
+        out.append(f"{expr} AS {_quoted(column)}")
+    variants = [_quoted("_f_" + n) for n in typed] if keep_variants else []
+    return prepared.selectExpr(*kept, *out, *variants)

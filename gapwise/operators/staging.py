@@ -8,12 +8,13 @@ dropped, so a staging table has exactly as many rows as the run has records.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gapwise.config import DEFAULTS
 from gapwise.functions import coerce
 from gapwise.functions.sql_text import LATEST_RUN, jdouble, jint, jtext
+from gapwise.sources.tables import spread
 
 TEXT, INT, DOUBLE = "text", "int", "double"
 
@@ -50,45 +51,38 @@ QUARANTINE_FIELDS = {
     DEFAULTS.survey_feed: [("SurveyYear", INT), ("Value", DOUBLE)],
 }
 
-_COERCERS = {TEXT: coerce.field_text, INT: coerce.coerce_int, DOUBLE: coerce.coerce_double}
-
-
-def _typed(parsed: Column, json_field: str, kind: str) -> Column:
-    return _COERCERS[kind](coerce.field(parsed, json_field))
+_KIND = {TEXT: "text", INT: "int", DOUBLE: "double"}
 
 
 def stage_records(records: DataFrame, fields: list[tuple[str, str, str]]) -> DataFrame:
     """Type raw record rows by a field map; one output row per input row."""
-    parsed = records.select(
-        F.col("indicator_name").alias("indicator"),
-        F.col("ingested_at"),
-        coerce.parse_record("record").alias("_parsed"),
-    )
-    columns = [F.col("indicator")]
-    columns += [_typed(F.col("_parsed"), fld, kind).alias(name) for name, fld, kind in fields]
-    columns.append(F.col("ingested_at"))
-    return parsed.select(*columns)
+    renamed = records.select(F.col("indicator_name").alias("indicator"), "ingested_at", "record")
+    typed = coerce.read_fields(renamed, [(name, fld, _KIND[kind]) for name, fld, kind in fields], ["indicator", "ingested_at"])
+    return typed.select("indicator", *[name for name, _, _ in fields], "ingested_at")
 
 
 def stage_estimates(estimate_records: DataFrame, run: str) -> DataFrame:
     """The 13-column estimate staging table of one run."""
-    return stage_records(estimate_records.where(F.col("run_date") == F.lit(run)), ESTIMATE_FIELDS)
+    return stage_records(spread(estimate_records.where(F.col("run_date") == F.lit(run))), ESTIMATE_FIELDS)
 
 
 def stage_surveys(survey_records: DataFrame, run: str) -> DataFrame:
     """The 9-column survey staging table of one run; empty, with its schema, when the run has none."""
-    return stage_records(survey_records.where(F.col("run_date") == F.lit(run)), SURVEY_FIELDS)
+    return stage_records(spread(survey_records.where(F.col("run_date") == F.lit(run))), SURVEY_FIELDS)
 
 
 def coerce_field(records: DataFrame, json_field: str, kind: str) -> DataFrame:
     """One raw field of every record row, as its JSON text and as the coerced value."""
-    fv = coerce.field(coerce.parse_record("record"), json_field)
-    return records.select(
+    typed = coerce.read_fields(
+        spread(records), [("value", json_field, _KIND[kind])], ["run_date", "indicator_name", "row_pos", "record"],
+        keep_variants=True,
+    )
+    return typed.select(
         "run_date",
         "indicator_name",
         "row_pos",
-        coerce.field_json(F.col("record"), fv, json_field).alias("raw_text"),
-        _COERCERS[kind](fv).alias("value"),
+        coerce.field_json(F.col("record"), F.col(f"_f_{json_field}"), json_field).alias("raw_text"),
+        "value",
     )
 
 
@@ -99,25 +93,27 @@ def quarantine_invalid_fields(estimate_records: DataFrame, survey_records: DataF
     """
     parts = []
     for feed, records in ((DEFAULTS.estimate_feed, estimate_records), (DEFAULTS.survey_feed, survey_records)):
-        parsed = records.where(F.col("run_date") == F.lit(run)).select(
-            "indicator_name", "row_pos", coerce.parse_record("record").alias("_parsed")
+        checked = QUARANTINE_FIELDS[feed]
+        typed = coerce.read_fields(
+            spread(records.where(F.col("run_date") == F.lit(run))),
+            [(f"_c_{fld}", fld, _KIND[kind]) for fld, kind in checked],
+            ["indicator_name", "row_pos", "record"],
+            keep_variants=True,
         )
-        checks = F.array(
+        flagged = F.array(
             *[
                 F.struct(
                     F.lit(fld).alias("field"),
-                    coerce.is_unreadable(coerce.field(F.col("_parsed"), fld), _typed(F.col("_parsed"), fld, kind)).alias(
-                        "bad"
-                    ),
-                    coerce.field_text(coerce.field(F.col("_parsed"), fld)).alias("raw_text"),
+                    coerce.is_unreadable(F.col(f"_f_{fld}"), F.col(f"_c_{fld}")).alias("bad"),
+                    F.when(
+                        coerce.is_json_string(F.col(f"_f_{fld}")), coerce.field_text(F.col(f"_f_{fld}"))
+                    ).otherwise(F.get_json_object(F.col("record"), f"$.{fld}")).alias("raw_text"),
                 )
-                for fld, kind in QUARANTINE_FIELDS[feed]
+                for fld, _ in checked
             ]
         )
         parts.append(
-            parsed.select(
-                F.lit(feed).alias("source"), "indicator_name", "row_pos", F.explode(checks).alias("_c")
-            )
+            typed.select(F.lit(feed).alias("source"), "indicator_name", "row_pos", F.explode(flagged).alias("_c"))
             .where(F.col("_c.bad"))
             .select("source", "indicator_name", "row_pos", F.col("_c.field").alias("field"), F.col("_c.raw_text").alias("raw_text"))
         )
@@ -141,13 +137,10 @@ def filter_country_list(
         (DEFAULTS.estimate_feed, estimate_records, "SpatialDim", "country_iso3"),
         (DEFAULTS.survey_feed, survey_records, "DHS_CountryCode", "country_dhs"),
     ):
-        keyed = records.select(
-            F.lit(feed).alias("feed"),
-            "run_date",
-            "indicator_name",
-            "row_pos",
-            "record",
-            coerce.field_text(coerce.field(coerce.parse_record("record"), code_field)).alias("_code"),
+        keyed = coerce.read_fields(
+            records.withColumn("feed", F.lit(feed)),
+            [("_code", code_field, "text")],
+            ["feed", "run_date", "indicator_name", "row_pos", "record"],
         )
         allowed = codes.select(F.col(code_col).alias("_code")).distinct()
         parts.append(keyed.join(allowed, "_code", "left_semi").drop("_code"))

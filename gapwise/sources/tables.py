@@ -13,7 +13,7 @@ small scalar the record scans can then prune on.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,13 +27,20 @@ class SnapshotError(RuntimeError):
 
 @dataclass
 class SnapshotStore:
-    """Lazy readers of the five project tables under one folder."""
+    """Lazy readers of the five project tables under one folder.
+
+    Each table is opened once per store (file listing and footer reads happen at open), and the same
+    DataFrame is reused by every plan built from this store.
+    """
 
     spark: SparkSession
     folder: str
+    _opened: dict = field(default_factory=dict, repr=False)
 
     def table(self, name: str) -> DataFrame:
-        return self.spark.read.parquet(f"{self.folder.rstrip('/')}/{name}.parquet")
+        if name not in self._opened:
+            self._opened[name] = self.spark.read.parquet(f"{self.folder.rstrip('/')}/{name}.parquet")
+        return self._opened[name]
 
     @property
     def snapshot_files(self) -> DataFrame:
@@ -111,3 +118,16 @@ def latest_run(snapshot_files: DataFrame) -> str:
 def resolve_run(store: SnapshotStore, run: str | None) -> str:
     """The requested run, or the latest one when ``run`` is None."""
     return run if run is not None else latest_run(store.snapshot_files)
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan that came back as fewer splits than the session has cores.
+
+    A small record table stored as one or two Parquet row groups scans as one or two tasks, which
+    would leave the JSON parsing on one core; a round-robin repartition spreads it. Large inputs scan
+    as many splits and pass through untouched, so no shuffle is added where the scan is already wide.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df

@@ -41,11 +41,13 @@ CURRENT_SCHEMA = StructType(
 
 def keyed_estimates(raw: DataFrame, feed: str = DEFAULTS.estimate_feed) -> DataFrame:
     """(record_id, run_date, row_pos, indicator_name, record) of a feed's rows with a readable Id."""
-    record_id = coerce.coerce_long(coerce.field(coerce.parse_record("record"), "Id"))
-    return (
-        raw.where(F.col("source") == F.lit(feed))
-        .select(record_id.alias("record_id"), "run_date", "row_pos", "indicator_name", "record")
-        .where(F.col("record_id").isNotNull())
+    keyed = coerce.read_fields(
+        raw.where(F.col("source") == F.lit(feed)),
+        [("record_id", "Id", "bigint")],
+        ["run_date", "row_pos", "indicator_name", "record"],
+    )
+    return keyed.select("record_id", "run_date", "row_pos", "indicator_name", "record").where(
+        F.col("record_id").isNotNull()
     )
 
 
