@@ -33,18 +33,19 @@ def identified(records: DataFrame, feed: str) -> DataFrame:
 def revision_log(estimate_records: DataFrame) -> DataFrame:
     """Every record whose value changed between successive runs that contain it.
 
-    One shuffle by record id: rows are ordered by (run_date, row_pos) within each id, the last copy of
-    each run is kept, and each kept row is compared with the previous run's. An id's rows are bounded by
-    the number of runs times its copies per run.
+    Copies are first reduced to one row per (id, run) with a ``max`` over (row_pos, value, indicator)
+    structs; that aggregate combines map-side, so even an id repeated across a large share of the rows
+    reaches the shuffle as one row per map task. Each id then holds at most one row per run, and a
+    window ordered by run date compares every run with the previous one containing the id.
     """
     ids = identified(estimate_records, DEFAULTS.estimate_feed)
-    by_id = Window.partitionBy("record_id").orderBy("run_date", "row_pos")
-    last_in_run = ids.withColumn("_next_run", F.lead("run_date").over(by_id)).where(
-        F.col("_next_run").isNull() | (F.col("_next_run") != F.col("run_date"))
+    per_run = ids.groupBy("record_id", "run_date").agg(
+        F.max(F.struct("row_pos", "value", "indicator_name")).alias("_last")
     )
     by_run = Window.partitionBy("record_id").orderBy("run_date")
     compared = (
-        last_in_run.withColumn("from_run", F.lag("run_date").over(by_run))
+        per_run.select("record_id", "run_date", "_last.value", "_last.indicator_name")
+        .withColumn("from_run", F.lag("run_date").over(by_run))
         .withColumn("old_value", F.lag("value").over(by_run))
         .where(F.col("from_run").isNotNull() & ~F.col("old_value").eqNullSafe(F.col("value")))
     )
