@@ -242,6 +242,18 @@ def gap_by_country(spark: SparkSession, folder: str, w: int = DEFAULTS.window_ye
     return reconcile.gap_by_country(window_baseline(spark, folder, w, run))
 
 
+def gap_by_country_era(spark: SparkSession, folder: str, w: int = DEFAULTS.window_years, run: str | None = None) -> DataFrame:
+    """Window-corrected gap summary per country and era of survey year."""
+    return reconcile.gap_by_country_era(window_baseline(spark, folder, w, run))
+
+
+def recall_period_gap(spark: SparkSession, folder: str, w: int = DEFAULTS.window_years, run: str | None = None) -> DataFrame:
+    """Window-corrected gap of the reconciled survey indicator for each recall period it reports."""
+    ctx = run_context(spark, folder, run)
+    estimates = reconcile.estimate_series(ctx.fact(), ctx.defaults.estimate_indicator, ctx.defaults.estimate_source)
+    return reconcile.recall_period_gap(ctx.stg_dhs(), ctx.dim(), estimates, ctx.defaults.survey_indicator, w, ctx.defaults)
+
+
 def gap_era_before_after(spark: SparkSession, folder: str, run: str | None = None) -> DataFrame:
     """Naive and window-corrected percentage gaps side by side per era."""
     ctx = run_context(spark, folder, run)
