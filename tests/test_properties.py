@@ -72,3 +72,28 @@ def test_input_layout_changes_nothing(spark, data_dir, tmp_path):
         spark.read.parquet(str(source / f"{name}.parquet")).repartition(7).write.parquet(str(copy / f"{name}.parquet"))
     for query in (q.gap_windowed, q.gap_shift_sweep, q.gap_by_era, q.table_counts):
         assert sorted(rows(query(spark, str(copy))), key=str) == sorted(rows(query(spark, str(source))), key=str)
+
+
+def test_quantiles_are_within_rank_tolerance(spark, data_dir):
+    """Each reported percentile is one of the gaps, ranked within ceil(0.01 n) of ceil(q n)."""
+    import math
+
+    folder = str(data_dir / "sf0.01")
+    ctx = run_context(spark, folder)
+    baseline = reconcile.multi_pair_baseline(ctx.fact(), ctx.pairs()).where(F.col("who_window") != 0)
+    gaps = {}
+    for r in baseline.select("survey_indicator", "dhs_value", "who_window").collect():
+        gaps.setdefault(r[0], []).append(100.0 * (r[1] - r[2]) / r[2])
+    result = {r["survey_indicator"]: r for r in q.gap_pct_quantiles(spark, folder).collect()}
+    assert set(result) == {r["survey_indicator"] for r in ctx.pairs().collect()}
+    for indicator, row in result.items():
+        values = sorted(gaps.get(indicator, []))
+        assert row["n"] == len(values)
+        if not values:
+            assert row["p10"] is None and row["p50"] is None and row["p90"] is None
+            continue
+        slack = math.ceil(0.01 * len(values))
+        for qv, got in ((0.1, row["p10"]), (0.5, row["p50"]), (0.9, row["p90"])):
+            target = math.ceil(qv * len(values))
+            ranks = [i + 1 for i, v in enumerate(values) if v == got]
+            assert ranks and min(abs(rank - target) for rank in ranks) <= slack
