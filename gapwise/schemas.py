@@ -109,3 +109,43 @@ MERGED_FACT_SCHEMA = StructType(
     + [f for f in FACT_SCHEMA.fields if f.name not in _MERGE_KEY]
     + [StructField("run_date", StringType(), True)]
 )
+
+# --- The project tables of a snapshot store, read with these declared schemas --------------------
+
+RECORD_TABLE_SCHEMA = _schema(
+    ("run_date", StringType()),
+    ("indicator_code", StringType()),
+    ("indicator_name", StringType()),
+    ("ingested_at", StringType()),
+    ("row_pos", IntegerType()),
+    ("record", StringType()),
+)
+
+SNAPSHOT_FILES_SCHEMA = _schema(
+    ("path", StringType()),
+    ("run_date", StringType()),
+    ("source", StringType()),
+    ("indicator_code", StringType()),
+    ("indicator_name", StringType()),
+    ("ingested_at", StringType()),
+    ("has_rows", BooleanType()),
+)
+
+INDICATOR_CATALOG_SCHEMA = _schema(
+    ("indicator_code", StringType()),
+    ("indicator_name", StringType()),
+    ("feed", StringType()),
+    ("unit", StringType()),
+    ("recall_period", StringType()),
+    ("percent_bounded", BooleanType()),
+    ("pairs_with", StringType()),
+    ("window_years", IntegerType()),
+)
+
+STORE_SCHEMAS = {
+    "snapshot_files": SNAPSHOT_FILES_SCHEMA,
+    "estimate_records": RECORD_TABLE_SCHEMA,
+    "survey_records": RECORD_TABLE_SCHEMA,
+    "country_codes": DIM_COUNTRY_SCHEMA,
+    "indicator_catalog": INDICATOR_CATALOG_SCHEMA,
+}

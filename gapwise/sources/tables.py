@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gapwise import config
+from gapwise.schemas import STORE_SCHEMAS
 
 
 class SnapshotError(RuntimeError):
@@ -38,8 +39,12 @@ class SnapshotStore:
     _opened: dict = field(default_factory=dict, repr=False)
 
     def table(self, name: str) -> DataFrame:
+        """One project table, read with its declared schema (unknown extra columns are ignored)."""
         if name not in self._opened:
-            self._opened[name] = self.spark.read.parquet(f"{self.folder.rstrip('/')}/{name}.parquet")
+            reader = self.spark.read
+            if name in STORE_SCHEMAS:
+                reader = reader.schema(STORE_SCHEMAS[name])
+            self._opened[name] = reader.parquet(f"{self.folder.rstrip('/')}/{name}.parquet")
         return self._opened[name]
 
     @property

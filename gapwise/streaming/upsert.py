@@ -84,8 +84,9 @@ def merge_batch(updates: DataFrame, table_path: str, buckets: int) -> None:
         touched = incoming.select("bucket").distinct()
         kept = existing.join(touched, "bucket", "left_semi").join(incoming.select("record_id"), "record_id", "left_anti")
         merged = kept.unionByName(incoming).checkpoint(eager=True)
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    merged.repartition("bucket").write.mode("overwrite").partitionBy("bucket").parquet(table_path)
+    merged.repartition("bucket").write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
+        "bucket"
+    ).parquet(table_path)
 
 
 def start_current_records(
