@@ -62,8 +62,8 @@ def revision_log(estimate_records: DataFrame) -> DataFrame:
 def snapshot_diff(estimate_records: DataFrame, survey_records: DataFrame, latest: str, previous: str | None) -> DataFrame:
     """Records added, removed, changed and unchanged per source and indicator between two runs.
 
-    Both runs are read together and grouped once by (source, indicator, id); the last copy of each run
-    is picked with ``max`` over a (row_pos, value) struct, so no join between the runs is needed.
+    Both runs are read together and grouped once by (source, indicator, id), so no join between the
+    runs is needed.
     """
     runs = [latest] + ([previous] if previous else [])
     parts = []
@@ -71,13 +71,18 @@ def snapshot_diff(estimate_records: DataFrame, survey_records: DataFrame, latest
         ids = identified(records.where(F.col("run_date").isin(runs)), feed)
         parts.append(ids.withColumn("source", F.lit(feed)))
     ids = parts[0].unionByName(parts[1])
-    last = F.struct("row_pos", "value")
+    in_latest = F.when(F.col("run_date") == F.lit(latest), F.col("row_pos"))
+    in_previous = F.when(F.col("run_date") == F.lit(previous), F.col("row_pos"))
+    # max_by skips rows whose ordering is NULL, so each run's last copy is picked in one pass; the
+    # buffers are fixed-width, so the aggregate hashes and combines map-side.
     per_id = ids.groupBy("source", "indicator_name", "record_id").agg(
-        F.max(F.when(F.col("run_date") == F.lit(latest), last)).alias("_l"),
-        F.max(F.when(F.col("run_date") == F.lit(previous), last)).alias("_p"),
+        F.max(in_latest).alias("_l_pos"),
+        F.max_by("value", in_latest).alias("_l_value"),
+        F.max(in_previous).alias("_p_pos"),
+        F.max_by("value", in_previous).alias("_p_value"),
     )
-    in_l, in_p = F.col("_l").isNotNull(), F.col("_p").isNotNull()
-    same = F.col("_l.value").eqNullSafe(F.col("_p.value"))
+    in_l, in_p = F.col("_l_pos").isNotNull(), F.col("_p_pos").isNotNull()
+    same = F.col("_l_value").eqNullSafe(F.col("_p_value"))
     return per_id.groupBy("source", "indicator_name").agg(
         F.count_if(in_l & ~in_p).cast("bigint").alias("added"),
         F.count_if(in_p & ~in_l).cast("bigint").alias("removed"),
