@@ -321,3 +321,62 @@ def fact_merge_upsert(spark: SparkSession, folder: str, warehouse: str | None =
     if current is None:
         return spark.createDataFrame([], MERGED_FACT_SCHEMA)
     return current
+
+
+# --- Expected results as DuckDB SQL over the project tables ------------------------------------
+
+RECONCILE_REPORT_SQL = f"""{reconcile.NAIVE_CTE},
+{reconcile._WINDOWED_DEF},
+shifts AS (SELECT CAST(range AS INTEGER) AS shift FROM range(5)),
+shift_pairs AS (SELECT s.shift, d.dhs_value, w.who_value FROM dhs d CROSS JOIN shifts s
+                JOIN who w ON w.country_iso3 = d.country_iso3 AND w.year = d.survey_year - s.shift),
+shift_summary AS (SELECT shift, {reconcile._summary('dhs_value', 'who_value')} FROM shift_pairs GROUP BY shift),
+sweep AS (SELECT s.shift, coalesce(m.n, 0) AS n, m.mean_diff, m.mean_pct, m.dhs_higher
+          FROM shifts s LEFT JOIN shift_summary m USING (shift)),
+naive_row AS (SELECT {reconcile._summary('dhs_value', 'who_value')} FROM naive),
+window_row AS (SELECT {reconcile._summary('dhs_value', 'who_window')} FROM windowed),
+era_rows AS (SELECT {reconcile._era('survey_year')} AS era, CAST(count(*) AS BIGINT) AS n,
+                    {reconcile._r1(f"avg({reconcile._pct('dhs_value', 'who_window')})")} AS mean_pct
+             FROM windowed GROUP BY 1)
+SELECT 'naive' AS method, CAST(NULL AS INTEGER) AS shift, CAST(NULL AS VARCHAR) AS era, n, mean_diff, mean_pct, dhs_higher
+FROM naive_row
+UNION ALL SELECT 'shift', shift, NULL, n, mean_diff, mean_pct, dhs_higher FROM sweep
+UNION ALL SELECT 'window', NULL, NULL, n, mean_diff, mean_pct, dhs_higher FROM window_row
+UNION ALL SELECT 'era', NULL, era, n, NULL, mean_pct, NULL FROM era_rows
+"""
+
+FACT_MERGE_UPSERT_SQL = f"""WITH
+stg_who AS ({staging.STAGE_ESTIMATES_ALL_RUNS_SQL}),
+stg_dhs AS ({staging.STAGE_SURVEYS_ALL_RUNS_SQL}),
+fact AS (
+  SELECT w.run_date, w.country_iso3, d.country_name, w.year, w.indicator, 'WHO' AS source, w.value, w.value_low,
+         w.value_high, CAST(NULL AS VARCHAR) AS recall_period, w.ingested_at
+  FROM stg_who w JOIN country_codes d ON d.country_iso3 = w.country_iso3
+  WHERE w.spatial_type = 'COUNTRY' AND (w.sex_dimension = 'SEX_BTSX' OR w.sex_dimension IS NULL)
+    AND (w.dim3 = 'WEALTHQUINTILE_TOTL' OR w.dim3 IS NULL) AND w.value IS NOT NULL
+  UNION ALL
+  SELECT s.run_date, d.country_iso3, d.country_name, s.year, s.indicator, 'DHS', s.value, NULL, NULL,
+         s.recall_period, s.ingested_at
+  FROM stg_dhs s JOIN country_codes d ON d.country_dhs = s.country_dhs
+  WHERE s.characteristic = 'Total' AND s.value IS NOT NULL
+    AND EXISTS (SELECT 1 FROM indicator_catalog c WHERE c.feed = 'dhs' AND c.indicator_name = s.indicator
+                AND c.recall_period = s.recall_period)),
+dupes AS (SELECT run_date, count(*) AS c1 FROM (
+            SELECT run_date FROM fact GROUP BY run_date, country_iso3, year, indicator, source HAVING count(*) > 1)
+          GROUP BY run_date),
+rules AS (SELECT run_date,
+                 count(*) FILTER (WHERE value IS NULL OR country_iso3 IS NULL OR year IS NULL
+                                  OR year < 1930 OR year > 2030
+                                  OR (indicator IN (SELECT indicator_name FROM indicator_catalog WHERE percent_bounded)
+                                      AND (value < 0 OR value > 100 OR isnan(value)))) AS bad
+          FROM fact GROUP BY run_date),
+passing AS (SELECT DISTINCT f.run_date FROM snapshot_files f
+            WHERE f.run_date NOT IN (SELECT run_date FROM snapshot_files WHERE NOT has_rows)
+              AND coalesce((SELECT c1 FROM dupes d WHERE d.run_date = f.run_date), 0) = 0
+              AND coalesce((SELECT bad FROM rules r WHERE r.run_date = f.run_date), 0) = 0),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY country_iso3, year, indicator, source ORDER BY run_date DESC) AS rn
+           FROM fact WHERE run_date IN (SELECT run_date FROM passing))
+SELECT country_iso3, year, indicator, source, country_name, value, value_low, value_high, recall_period,
+       ingested_at, run_date
+FROM ranked WHERE rn = 1
+"""

@@ -26,6 +26,7 @@ from pyspark.sql.utils import AnalysisException
 
 from gapwise.config import DEFAULTS
 from gapwise.functions import coerce
+from gapwise.functions.sql_text import jbigint
 from gapwise.schemas import RAW_RECORD_SCHEMA
 
 CURRENT_SCHEMA = StructType(
@@ -127,3 +128,13 @@ def current_records(spark: SparkSession, table_path: str) -> DataFrame:
     if current is None:
         return spark.createDataFrame([], CURRENT_SCHEMA).drop("bucket")
     return current.drop("bucket")
+
+
+# The final state as DuckDB SQL over the project tables: the latest copy of every readable Id.
+CURRENT_RECORDS_SQL = f"""
+WITH ids AS (SELECT {jbigint('record', 'Id')} AS record_id, run_date, row_pos, indicator_name, record
+             FROM estimate_records),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY record_id ORDER BY run_date DESC, row_pos DESC) AS rn
+           FROM ids WHERE record_id IS NOT NULL)
+SELECT record_id, run_date, indicator_name, record FROM ranked WHERE rn = 1
+"""
