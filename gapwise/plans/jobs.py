@@ -98,7 +98,20 @@ def load_run(spark: SparkSession, folder: str, warehouse: str | None = None) ->
     for name, df, schema in ((STG_WHO, ctx.stg_who(), STG_WHO_SCHEMA), (STG_DHS, ctx.stg_dhs(), STG_DHS_SCHEMA)):
         written = write_table(df.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields]), _path(warehouse, name))
         counts.append((name, ctx.run, written.count()))
-    report = spark.createDataFrame(counts, "table_name string, run_date string, row_count bigint")
+    return _record_load(spark, warehouse, counts)
+
+
+def _record_load(spark: SparkSession, warehouse: str, entries: list[tuple[str, str, int]]) -> DataFrame:
+    """Replace the load report's rows for the given staging tables, keeping the others.
+
+    The report is two rows at most; it is read to the driver before being rewritten, so the rewrite
+    never reads the files it replaces.
+    """
+    existing = read_table(spark, _path(warehouse, LOAD_REPORT))
+    replaced = {name for name, _, _ in entries}
+    kept = [] if existing is None else [tuple(r) for r in existing.collect() if r["table_name"] not in replaced]
+    rows = sorted(kept + list(entries), key=lambda r: r[0], reverse=True)
+    report = spark.createDataFrame(rows, "table_name string, run_date string, row_count bigint")
     return write_table(report, _path(warehouse, LOAD_REPORT))
 
 
@@ -122,7 +135,9 @@ def write_staging(spark: SparkSession, folder: str, table: str, warehouse: str |
     warehouse = _warehouse(spark, folder, warehouse)
     ctx = run_context(spark, folder)
     df = ctx.stg_who() if table == STG_WHO else ctx.stg_dhs()
-    return write_table(df, _path(warehouse, table))
+    written = write_table(df, _path(warehouse, table))
+    _record_load(spark, warehouse, [(table, ctx.run, written.count())])
+    return written
 
 
 def stage_estimates(spark: SparkSession, folder: str, warehouse: str | None = None) -> DataFrame:

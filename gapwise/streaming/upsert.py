@@ -98,12 +98,20 @@ def start_current_records(
     buckets: int = 64,
     max_files_per_trigger: int | None = None,
     available_now: bool = True,
+    rocksdb_state: bool = False,
 ) -> StreamingQuery:
     """Start the stream from a landed snapshot into the current-record table.
 
     With ``available_now`` the query processes every file present and stops (a weekly job); otherwise
-    it keeps polling for new runs. ``max_files_per_trigger`` bounds the size of each micro-batch.
+    it keeps polling for new runs. ``max_files_per_trigger`` bounds the size of each micro-batch. With
+    ``rocksdb_state`` the per-Id state is kept in RocksDB on local disk instead of executor memory,
+    which large record populations need; it must be chosen before the checkpoint's first run.
     """
+    if rocksdb_state:
+        spark.conf.set(
+            "spark.sql.streaming.stateStore.providerClass",
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+        )
     reader = spark.readStream.schema(RAW_RECORD_SCHEMA).option("basePath", landing_root)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))

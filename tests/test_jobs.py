@@ -80,3 +80,11 @@ def test_merge_upsert_replaces_keys_and_skips_failed_runs(spark, tmp_path, wareh
     assert (ken["value"], ken["run_date"]) == (999.0, "2026-01-12")
     assert merged.groupBy("country_iso3", "year", "indicator", "source").count().where("count > 1").count() == 0
     assert {r["run_date"] for r in merged.select("run_date").distinct().collect()} == {"2026-01-12"}
+
+
+def test_staging_writes_keep_the_load_report_true(spark, golden, warehouse):
+    jobs.load_run(spark, golden, warehouse)
+    jobs.stage_estimates(spark, golden, warehouse)
+    report = sorted(rows(spark.read.parquet(f"{warehouse}/load_report")))
+    assert report == [("stg_dhs", "2026-12-07", 13), ("stg_who", "2026-12-07", 34)]
+    assert jobs.loaded_staging(spark, warehouse, "2026-12-07") is not None

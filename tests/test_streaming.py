@@ -53,3 +53,12 @@ def test_batch_form_agrees(spark):
             ("2026-01-12", "who", "C1", "alpha", "t", 1, '{"Id": 7, "v": 3}')]
     latest = upsert.latest_per_id(upsert.keyed_estimates(spark.createDataFrame(rows, RAW_RECORD_SCHEMA))).collect()
     assert [(r["record_id"], json.loads(r["record"])["v"]) for r in latest] == [(7, 2)]
+
+
+def test_stream_with_rocksdb_state(spark, tmp_path):
+    root, table, checkpoint = str(tmp_path / "landing"), str(tmp_path / "current"), str(tmp_path / "ckpt")
+    land(spark, root, "2026-01-05", [{"Id": 1, "v": "a"}, {"Id": 2, "v": "b"}])
+    query = upsert.start_current_records(spark, root, table, checkpoint, buckets=2, rocksdb_state=True)
+    query.awaitTermination()
+    spark.conf.unset("spark.sql.streaming.stateStore.providerClass")
+    assert current(spark, table) == {1: ("2026-01-05", "a"), 2: ("2026-01-05", "b")}
