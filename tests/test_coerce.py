@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from gapwise.functions import coerce
 
-# JSON value, expected integer, expected double.
+# JSON value, expected integer, expected double; the values are made up for the test.
 CASES = [
     ("2003", 2003, 2003.0),
     ('"2003"', 2003, 2003.0),
@@ -80,7 +80,7 @@ def test_text_keeps_strings_exactly(spark):
 
 
 def test_malformed_record_gives_nulls(spark):
-    df = spark.createDataFrame([("{not json",)], "record string")
+    df = spark.createDataFrame([("{not json",)], "record string")  # corrupted text made up for the test
     row = coerce.read_fields(df, [("t", "x", "text"), ("d", "x", "double")], []).first()
     assert row["t"] is None and row["d"] is None
 

@@ -1,4 +1,7 @@
-"""Planted faults: each rule counts exactly its own violations, and the gate raises after reporting."""
+"""Planted faults: each rule counts exactly its own violations, and the gate raises after reporting.
+
+The fact rows are made up for the tests.
+"""
 
 from __future__ import annotations
 

@@ -28,7 +28,8 @@ def manifest(run, names, source="who"):
 
 def test_snapshot_round_trip_and_partition_replace(spark, tmp_path):
     root = str(tmp_path / "snap")
-    text = ['{"b": 1, "a": "x"}', '{"a":  "ü\\u00e9",  "b":null}', '{"b": 1, "a": "x"}']  # a repeated record
+    # Made-up records; the third repeats the first.
+    text = ['{"b": 1, "a": "x"}', '{"a":  "ü\\u00e9",  "b":null}', '{"b": 1, "a": "x"}']
     first = raw("2026-01-05", "alpha", text) + raw("2026-01-05", "beta", ['{"k": 2}'])
     snapshots.sink_raw_snapshot(
         spark.createDataFrame(first, RAW_RECORD_SCHEMA),
@@ -52,6 +53,7 @@ def test_snapshot_round_trip_and_partition_replace(spark, tmp_path):
 
 
 def test_envelope_files_are_read_with_their_rows(spark, tmp_path):
+    # Envelope files made up for the test, in the one-document-per-indicator layout.
     run_dir = tmp_path / "2026-01-05"
     (run_dir / "who").mkdir(parents=True)
     envelope = {
@@ -68,6 +70,7 @@ def test_envelope_files_are_read_with_their_rows(spark, tmp_path):
 
 
 def test_envelope_without_rows_fails(spark, tmp_path):
+    # A deliberately broken envelope made up for the test: it lacks its rows.
     run_dir = tmp_path / "2026-01-05"
     (run_dir / "dhs").mkdir(parents=True)
     broken = {"source": "dhs", "indicator_code": "C1", "indicator_name": "broken", "ingested_at": "t", "row_count": 0}

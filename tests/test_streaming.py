@@ -30,7 +30,7 @@ def current(spark, table):
 
 def test_stream_keeps_latest_record_per_id(spark, tmp_path):
     root, table, checkpoint = str(tmp_path / "landing"), str(tmp_path / "current"), str(tmp_path / "ckpt")
-    # Made-up records: Id 2 appears twice in the first run (the later copy counts), Id 4 has no Id.
+    # Made-up records: Id 2 appears twice in the first run (the later copy counts); the last has no Id.
     land(spark, root, "2026-01-05", [{"Id": 1, "v": "a"}, {"Id": 2, "v": "b"}, {"Id": 2, "v": "b2"}, {"v": "no id"}])
     upsert.start_current_records(spark, root, table, checkpoint, buckets=4).awaitTermination()
     assert current(spark, table) == {1: ("2026-01-05", "a"), 2: ("2026-01-05", "b2")}
