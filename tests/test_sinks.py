@@ -8,9 +8,11 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from gapwise.operators import export
+from gapwise.operators import export, staging
+from gapwise.plans import jobs
 from gapwise.schemas import RAW_RECORD_SCHEMA
 from gapwise.sources import snapshots
+from tests.golden import INGESTED, RUN, golden_records
 
 MANIFEST_SCHEMA = (
     "path string, run_date string, source string, indicator_code string, indicator_name string, "
@@ -100,8 +102,6 @@ def test_csv_lines_quote_only_when_needed(spark, tmp_path):
 
 
 def test_preview_positions_follow_sort_order(spark, golden):
-    from gapwise.plans import jobs
-
     rows = jobs.preview_rows(spark, golden).orderBy("position").collect()
     assert [r["position"] for r in rows] == list(range(1, len(rows) + 1))
     keys = [(r["source"], r["indicator"], r["country"] or "None") for r in rows]
@@ -109,8 +109,23 @@ def test_preview_positions_follow_sort_order(spark, golden):
 
 
 def test_replace_table_keeps_no_old_rows(spark, golden, warehouse):
-    from gapwise.plans import jobs
-
     replaced = jobs.replace_table_twice(spark, golden, warehouse)
     assert replaced.count() == 36
     assert replaced.where(F.col("source") == "WHO").count() == 29
+
+
+def test_envelope_files_stage_like_record_tables(spark, golden, tmp_path):
+    """Envelope files written from the golden store's records stage to the same rows."""
+    who, _ = golden_records()
+    run_dir = tmp_path / RUN
+    (run_dir / "who").mkdir(parents=True)
+    by_name = {}
+    for name, record in who:
+        by_name.setdefault(name, []).append(record)
+    for name, rows in by_name.items():
+        envelope = {"source": "who", "indicator_code": "C", "indicator_name": name, "ingested_at": INGESTED,
+                    "row_count": len(rows), "rows": rows}
+        (run_dir / "who" / f"{name}.json").write_text(json.dumps(envelope, indent=2))
+    from_files = staging.stage_estimates(snapshots.envelope_records(spark, str(run_dir), "who"), RUN)
+    from_tables = staging.stage_estimates(spark.read.parquet(f"{golden}/estimate_records.parquet"), RUN)
+    assert sorted(map(tuple, from_files.collect()), key=str) == sorted(map(tuple, from_tables.collect()), key=str)
