@@ -120,6 +120,43 @@ def quarantine_invalid_fields(estimate_records: DataFrame, survey_records: DataF
     return parts[0].unionByName(parts[1])
 
 
+def quarantine_summary(estimate_records: DataFrame, survey_records: DataFrame) -> DataFrame:
+    """Per run, feed, indicator and numeric field: how many records carry the field and how many of
+    those values cannot be read, over every run, so feed quality can be tracked from week to week.
+
+    ``present`` counts records where the field exists and is not JSON null; ``unreadable`` counts those
+    whose coercion still gives NULL. One grouped pass with partial aggregation per feed.
+    """
+    parts = []
+    for feed, records in ((DEFAULTS.estimate_feed, estimate_records), (DEFAULTS.survey_feed, survey_records)):
+        checked = QUARANTINE_FIELDS[feed]
+        typed = coerce.read_fields(
+            spread(records),
+            [(f"_c_{fld}", fld, _KIND[kind]) for fld, kind in checked],
+            ["run_date", "indicator_name"],
+            keep_variants=True,
+        )
+        per_field = F.array(
+            *[
+                F.struct(
+                    F.lit(fld).alias("field"),
+                    (F.col(f"_f_{fld}").isNotNull() & ~F.is_variant_null(F.col(f"_f_{fld}"))).alias("present"),
+                    coerce.is_unreadable(F.col(f"_f_{fld}"), F.col(f"_c_{fld}")).alias("bad"),
+                )
+                for fld, _ in checked
+            ]
+        )
+        parts.append(
+            typed.select(F.lit(feed).alias("source"), "run_date", "indicator_name", F.explode(per_field).alias("_c"))
+            .groupBy("run_date", "source", "indicator_name", F.col("_c.field").alias("field"))
+            .agg(
+                F.count_if(F.col("_c.present")).cast("bigint").alias("present"),
+                F.count_if(F.col("_c.bad")).cast("bigint").alias("unreadable"),
+            )
+        )
+    return parts[0].unionByName(parts[1])
+
+
 def filter_country_list(
     estimate_records: DataFrame,
     survey_records: DataFrame,
@@ -202,3 +239,21 @@ UNION ALL
 SELECT 'dhs' AS feed, run_date, indicator_name, row_pos, record FROM survey_records
 WHERE json_extract_string(record, '$.DHS_CountryCode') IN (SELECT country_dhs FROM country_codes)
 """
+
+
+def _quarantine_summary_sql() -> str:
+    kinds = {INT: jint, DOUBLE: jdouble}
+    parts = []
+    for feed, table in ((DEFAULTS.estimate_feed, "estimate_records"), (DEFAULTS.survey_feed, "survey_records")):
+        for fld, kind in QUARANTINE_FIELDS[feed]:
+            present = f"coalesce(json_type(record, '$.{fld}') <> 'NULL', false)"
+            parts.append(
+                f"SELECT run_date, '{feed}' AS source, indicator_name, '{fld}' AS field, "
+                f"CAST(count(*) FILTER (WHERE {present}) AS BIGINT) AS present, "
+                f"CAST(count(*) FILTER (WHERE {present} AND {kinds[kind]('record', fld)} IS NULL) AS BIGINT) AS unreadable "
+                f"FROM {table} GROUP BY run_date, indicator_name"
+            )
+    return "\nUNION ALL\n".join(parts)
+
+
+QUARANTINE_SUMMARY_SQL = _quarantine_summary_sql()

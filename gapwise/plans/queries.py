@@ -111,6 +111,12 @@ def quarantine_view(spark: SparkSession, folder: str, run: str | None = None) ->
     return staging.quarantine_invalid_fields(ctx.store.estimate_records, ctx.store.survey_records, ctx.run)
 
 
+def quarantine_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Unreadable numeric fields per run, feed, indicator and field, over every run."""
+    store = SnapshotStore(spark, folder)
+    return staging.quarantine_summary(store.estimate_records, store.survey_records)
+
+
 # --- Quality checks and profiles ---------------------------------------------------------------
 
 
