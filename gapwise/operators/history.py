@@ -33,19 +33,23 @@ def identified(records: DataFrame, feed: str) -> DataFrame:
 def revision_log(estimate_records: DataFrame) -> DataFrame:
     """Every record whose value changed between successive runs that contain it.
 
-    Copies are first reduced to one row per (id, run) with a ``max`` over (row_pos, value, indicator)
-    structs; that aggregate combines map-side, so even an id repeated across a large share of the rows
-    reaches the shuffle as one row per map task. Each id then holds at most one row per run, and a
-    window ordered by run date compares every run with the previous one containing the id.
+    Copies are first reduced per (id, run, indicator) to their greatest position and the value there;
+    the aggregate keeps only fixed-width buffers, so it hashes and combines map-side, and even an id
+    repeated across a large share of the rows reaches the shuffle as one row per map task. A window per
+    id (at most a few rows per run) then keeps each run's last copy and compares every run with the
+    previous one containing the id.
     """
     ids = identified(estimate_records, DEFAULTS.estimate_feed)
-    per_run = ids.groupBy("record_id", "run_date").agg(
-        F.max(F.struct("row_pos", "value", "indicator_name")).alias("_last")
+    per_run = ids.groupBy("record_id", "run_date", "indicator_name").agg(
+        F.max("row_pos").alias("_pos"), F.max_by("value", "row_pos").alias("value")
+    )
+    by_position = Window.partitionBy("record_id").orderBy("run_date", "_pos")
+    last = per_run.withColumn("_next_run", F.lead("run_date").over(by_position)).where(
+        F.col("_next_run").isNull() | (F.col("_next_run") != F.col("run_date"))
     )
     by_run = Window.partitionBy("record_id").orderBy("run_date")
     compared = (
-        per_run.select("record_id", "run_date", "_last.value", "_last.indicator_name")
-        .withColumn("from_run", F.lag("run_date").over(by_run))
+        last.withColumn("from_run", F.lag("run_date").over(by_run))
         .withColumn("old_value", F.lag("value").over(by_run))
         .where(F.col("from_run").isNotNull() & ~F.col("old_value").eqNullSafe(F.col("value")))
     )
