@@ -341,17 +341,17 @@ def fact_merge_upsert(spark: SparkSession, folder: str, warehouse: str | None =
 # --- Expected results as DuckDB SQL over the project tables ------------------------------------
 
 RECONCILE_REPORT_SQL = f"""{reconcile.NAIVE_CTE},
-{reconcile._WINDOWED_DEF},
+{reconcile.WINDOWED_DEF},
 shifts AS (SELECT CAST(range AS INTEGER) AS shift FROM range(5)),
 shift_pairs AS (SELECT s.shift, d.dhs_value, w.who_value FROM dhs d CROSS JOIN shifts s
                 JOIN who w ON w.country_iso3 = d.country_iso3 AND w.year = d.survey_year - s.shift),
-shift_summary AS (SELECT shift, {reconcile._summary('dhs_value', 'who_value')} FROM shift_pairs GROUP BY shift),
+shift_summary AS (SELECT shift, {reconcile.summary_sql('dhs_value', 'who_value')} FROM shift_pairs GROUP BY shift),
 sweep AS (SELECT s.shift, coalesce(m.n, 0) AS n, m.mean_diff, m.mean_pct, m.dhs_higher
           FROM shifts s LEFT JOIN shift_summary m USING (shift)),
-naive_row AS (SELECT {reconcile._summary('dhs_value', 'who_value')} FROM naive),
-window_row AS (SELECT {reconcile._summary('dhs_value', 'who_window')} FROM windowed),
-era_rows AS (SELECT {reconcile._era('survey_year')} AS era, CAST(count(*) AS BIGINT) AS n,
-                    {reconcile._r1(f"avg({reconcile._pct('dhs_value', 'who_window')})")} AS mean_pct
+naive_row AS (SELECT {reconcile.summary_sql('dhs_value', 'who_value')} FROM naive),
+window_row AS (SELECT {reconcile.summary_sql('dhs_value', 'who_window')} FROM windowed),
+era_rows AS (SELECT {reconcile.era_sql('survey_year')} AS era, CAST(count(*) AS BIGINT) AS n,
+                    {reconcile.round1_sql(f"avg({reconcile.pct_sql('dhs_value', 'who_window')})")} AS mean_pct
              FROM windowed GROUP BY 1)
 SELECT 'naive' AS method, CAST(NULL AS INTEGER) AS shift, CAST(NULL AS VARCHAR) AS era, n, mean_diff, mean_pct, dhs_higher
 FROM naive_row
