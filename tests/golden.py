@@ -119,8 +119,13 @@ def golden_records():
     return who, dhs
 
 
-def write_store(spark: SparkSession, folder: str, who=None, dhs=None, catalog=None, countries=None, run=RUN) -> str:
-    """Write the five project tables of a store to ``folder`` and return it."""
+def write_store(
+    spark: SparkSession, folder: str, who=None, dhs=None, catalog=None, countries=None, run=RUN, broken=()
+) -> str:
+    """Write the five project tables of a store to ``folder`` and return it.
+
+    Envelopes whose indicator name is in ``broken`` are listed as lacking their rows.
+    """
     default_who, default_dhs = golden_records()
     who = default_who if who is None else who
     dhs = default_dhs if dhs is None else dhs
@@ -138,7 +143,7 @@ def write_store(spark: SparkSession, folder: str, who=None, dhs=None, catalog=No
     spark.createDataFrame(rows(dhs), RECORD_SCHEMA).write.mode("overwrite").parquet(f"{folder}/survey_records.parquet")
     names = {("who", n) for n, _ in who} | {("dhs", n) for n, _ in dhs}
     files = [
-        (f"{run}/{feed}/{name}.json", run, feed, codes.get(name, "X_UNLISTED"), name, INGESTED, True)
+        (f"{run}/{feed}/{name}.json", run, feed, codes.get(name, "X_UNLISTED"), name, INGESTED, name not in broken)
         for feed, name in sorted(names)
     ]
     spark.createDataFrame(files, FILES_SCHEMA).write.mode("overwrite").parquet(f"{folder}/snapshot_files.parquet")

@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from gapwise.operators.quality import QualityGateError
 from gapwise.plans import jobs
+from gapwise.plans import queries as q
+from gapwise.sources.tables import SnapshotError
 from tests.golden import estimate, golden_records, write_store
 
 
@@ -88,3 +90,14 @@ def test_staging_writes_keep_the_load_report_true(spark, golden, warehouse):
     report = sorted(rows(spark.read.parquet(f"{warehouse}/load_report")))
     assert report == [("stg_dhs", "2026-12-07", 13), ("stg_who", "2026-12-07", 34)]
     assert jobs.loaded_staging(spark, warehouse, "2026-12-07") is not None
+
+
+def test_broken_envelope_fails_scan_and_staging(spark, tmp_path):
+    who, dhs = golden_records()
+    folder = write_store(spark, str(tmp_path / "broken"), who=who, dhs=dhs, broken={"child_stunting_rate"})
+    with pytest.raises(SnapshotError):
+        q.scan_envelopes(spark, folder).collect()
+    with pytest.raises(SnapshotError):
+        jobs.load_run(spark, folder, str(tmp_path / "wh"))
+    assert q.scan_envelopes(spark, folder, source="who").count() == 2
+    assert q.filter_country_level(spark, folder).count() == 33  # the estimates of the run are intact
