@@ -9,7 +9,7 @@ from collections.abc import Iterator
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from gapwise.llm import chat, decontaminate, packing, quality, secret_scan, simhash, toxicity
+from gapwise.llm import chat, decontaminate, html_text, packing, quality, secret_scan, simhash, toxicity
 
 
 def _table(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
@@ -115,3 +115,10 @@ def benchmark_contamination(spark: SparkSession, sf_dir: str) -> DataFrame:
         "doc_id", "n_words", "n_hit", F.size("item_ids").cast("bigint").alias("n_items"),
         F.sha2(F.array_join("item_ids", ","), 256).alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated"),
     )
+
+
+def page_texts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every web page's main text and its length."""
+    pages = _table(spark, sf_dir, "pages")
+    found = html_text.extract_text(pages, html_text.fit_content_model(pages))
+    return found.withColumn("n_chars", F.length("text").cast("bigint"))
