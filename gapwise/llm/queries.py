@@ -9,7 +9,7 @@ from collections.abc import Iterator
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from gapwise.llm import chat, decontaminate, html_text, packing, quality, secret_scan, simhash, toxicity
+from gapwise.llm import chat, decontaminate, html_text, line_dedup, packing, quality, secret_scan, simhash, toxicity
 
 
 def _table(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
@@ -122,3 +122,8 @@ def page_texts(spark: SparkSession, sf_dir: str) -> DataFrame:
     pages = _table(spark, sf_dir, "pages")
     found = html_text.extract_text(pages, html_text.fit_content_model(pages))
     return found.withColumn("n_chars", F.length("text").cast("bigint"))
+
+
+def documents_without_repeated_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document without the lines that repeat an earlier line, exactly or within two edits."""
+    return line_dedup.remove_repeated_lines(_table(spark, sf_dir, "documents").select("doc_id", "text"))

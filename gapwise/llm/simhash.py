@@ -14,9 +14,10 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, functions as F
 
 from gapwise.llm.components import connected_components
+from gapwise.llm.shared import deal_groups, sorted_runs
 
 _BLOCK = 1 << 16
 
@@ -57,18 +58,18 @@ def _segments(distance: int) -> list[tuple[int, int]]:
     return [(a, b - a) for a, b in zip(edges, edges[1:])]
 
 
-def _keys(distance: int) -> F.Column:
-    """An array of join keys: a segment's bits, with either half of the next one's."""
+def _keys(distance: int) -> Column:
+    """An array of join keys: a segment's bits, with either half of the next one's, below the number of the chain."""
     ring, keys = _segments(distance), []
 
-    def bits(low: int, width: int) -> F.Column:
+    def bits(low: int, width: int) -> Column:
         return F.shiftrightunsigned("fingerprint", low).bitwiseAND((1 << width) - 1)
 
     for i, (low, width) in enumerate(ring):
         after, next_width = ring[(i + 1) % len(ring)]
         half = next_width // 2
         for part, (start, size) in enumerate(((after, half), (after + half, next_width - half))):
-            keys.append(F.struct(F.lit(2 * i + part).alias("chain"), bits(low, width).alias("first"), bits(start, size).alias("half")))
+            keys.append(F.lit((2 * i + part) << 32) + F.shiftleft(bits(low, width), size) + bits(start, size))
     return F.array(*keys)
 
 
@@ -102,45 +103,19 @@ def link_fingerprints(prints: DataFrame, distance: int = 4, group_size: int = 40
     Not every such pair is listed, but each is connected by the links. Fingerprints must be distinct. A key shared by more than
     ``group_size`` of them is split into blocks, and each pair of blocks is compared in a group of its own.
     """
-    keyed = prints.select("node", "fingerprint", F.explode(_keys(distance)).alias("key"))
-    large = keyed.groupBy("key").count().where(F.col("count") > group_size)
-    blocks = large.select("key", F.ceil(F.col("count") / group_size).alias("blocks"))
-    own = F.pmod(F.xxhash64("fingerprint"), F.col("blocks"))
-    cells = F.transform(
-        F.sequence(F.lit(0).cast("bigint"), F.col("blocks") - 1),
-        lambda other: F.struct(F.least(own, other).alias("low"), F.greatest(own, other).alias("high")),
-    )
-    whole = F.array(F.struct(F.lit(0).cast("bigint").alias("low"), F.lit(0).cast("bigint").alias("high")))
-    placed = keyed.join(blocks, "key", "left").select(
-        "node", "fingerprint", "key.*", F.explode(F.when(F.col("blocks").isNull(), whole).otherwise(cells)).alias("cell")
-    )
-    group = ["chain", "first", "half", "low", "high"]
-    dealt = placed.select("node", "fingerprint", "chain", "first", "half", "cell.*").repartition(*group).sortWithinPartitions(*group)
+    keyed = prints.select(F.explode(_keys(distance)).alias("key"), "node", "fingerprint")
+    dealt = deal_groups(keyed, "key", "fingerprint", group_size).select("key", "cell", "node", "fingerprint")
 
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: list[np.ndarray] = []
-        for batch in batches:
-            rows = np.stack([c.to_numpy(zero_copy_only=False).astype(np.int64) for c in batch.columns], 1)
-            held.append(rows)
-            rows = np.concatenate(held)
-            starts = np.flatnonzero(np.any(rows[1:, 2:] != rows[:-1, 2:], axis=1)) + 1
-            if len(starts):
-                yield _links(rows[: starts[-1]], starts[:-1])
-                held = [rows[starts[-1] :]]
-            else:
-                held = [rows]
-        if held:
-            yield _links(held[0], np.array([], int))
-
-    def _links(rows: np.ndarray, starts: np.ndarray) -> pa.RecordBatch:
-        a, b = [np.array([], np.int64)], [np.array([], np.int64)]
-        edges = np.concatenate([[0], starts, [len(rows)]])
-        for at in np.flatnonzero(np.diff(edges) > 1):
-            group = rows[edges[at] : edges[at + 1]]
-            for root, reached in _groups_within(group[:, 1].astype(np.uint64), int(group[0, 2]), distance):
-                a.append(np.full(len(reached), group[root, 0]))
-                b.append(group[reached, 0])
-        return pa.RecordBatch.from_arrays([pa.array(np.concatenate(a)), pa.array(np.concatenate(b))], ["a", "b"])
+        for table, edges in sorted_runs(batches, 2):
+            keys, _, nodes, values = (c.to_numpy() for c in table.columns)
+            a, b = [np.array([], np.int64)], [np.array([], np.int64)]
+            for at in np.flatnonzero(np.diff(edges) > 1):
+                own = slice(edges[at], edges[at + 1])
+                for root, reached in _groups_within(values[own].astype(np.uint64), int(keys[own.start] >> 32), distance):
+                    a.append(np.full(len(reached), nodes[own][root]))
+                    b.append(nodes[own][reached])
+            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(a)), pa.array(np.concatenate(b))], ["a", "b"])
 
     return dealt.mapInArrow(link, "a bigint, b bigint")
 
