@@ -9,7 +9,9 @@ from collections.abc import Iterator
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from gapwise.llm import chat, decontaminate, html_text, line_dedup, packing, quality, secret_scan, simhash, toxicity
+from gapwise.llm import (
+    chat, decontaminate, html_text, line_dedup, packing, quality, secret_scan, simhash, suffix_dedup, toxicity,
+)
 
 
 def _table(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
@@ -127,3 +129,16 @@ def page_texts(spark: SparkSession, sf_dir: str) -> DataFrame:
 def documents_without_repeated_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every document without the lines that repeat an earlier line, exactly or within two edits."""
     return line_dedup.remove_repeated_lines(_table(spark, sf_dir, "documents").select("doc_id", "text"))
+
+
+def repeated_bytes(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document's bytes in strings of 50 that an earlier document holds, and a digest of the rest."""
+    found = suffix_dedup.repeated_passages(_table(spark, sf_dir, "documents"), depth=50)
+    removed = F.expr("aggregate(spans, 0L, (n, s) -> n + s.end - s.start)")
+    return found.select(
+        "doc_id",
+        (F.octet_length("kept") + removed).alias("n_bytes"),
+        removed.alias("n_removed"),
+        F.size("spans").cast("bigint").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
