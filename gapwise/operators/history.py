@@ -14,7 +14,6 @@ from gapwise.config import DEFAULTS
 from gapwise.functions import coerce
 from gapwise.functions.sql_text import jbigint, jdouble
 from gapwise.schemas import FACT_COLUMNS
-from gapwise.sources.tables import spread
 
 IDENTITY_FIELD = {DEFAULTS.estimate_feed: "Id", DEFAULTS.survey_feed: "DataId"}
 VALUE_FIELD = {DEFAULTS.estimate_feed: "NumericValue", DEFAULTS.survey_feed: "Value"}
@@ -24,7 +23,7 @@ FACT_KEY = ["country_iso3", "year", "indicator", "source"]
 def identified(records: DataFrame, feed: str) -> DataFrame:
     """(record_id, run_date, indicator_name, row_pos, value) of record rows with a readable identity."""
     fields = [("record_id", IDENTITY_FIELD[feed], "bigint"), ("value", VALUE_FIELD[feed], "double")]
-    typed = coerce.read_fields(spread(records), fields, ["run_date", "indicator_name", "row_pos"])
+    typed = coerce.read_fields(records, fields, ["run_date", "indicator_name", "row_pos"])
     return typed.select("record_id", "run_date", "indicator_name", "row_pos", "value").where(
         F.col("record_id").isNotNull()
     )

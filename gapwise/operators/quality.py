@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gapwise.config import DEFAULTS
-from gapwise.operators.harmonise import FACT_CTE, STAGING_CTE
+from gapwise.operators.harmonise import STAGING_CTE
 from gapwise.schemas import QUALITY_REPORT_SCHEMA
 
 log = logging.getLogger(__name__)
@@ -99,25 +99,38 @@ def quality_report(counts: DataFrame, by: list[str] | None = None) -> DataFrame:
 
 
 def run_quality_gate(fact: DataFrame, indicator_catalog: DataFrame, raise_on_failure: bool = True) -> DataFrame:
-    """Run all six rules, log each, and raise after reporting if any failed.
+    """Run all six rules, log one summary of them, and raise if any was violated.
 
-    Returns the six report rows as a DataFrame; the report is small (six rows) and is collected once.
+    Returns the report as a DataFrame; it has one row for each rule, and is collected once.
     """
-    spark = fact.sparkSession
-    rows = [
-        (r["check_name"], r["failures"], r["passed"])
-        for r in quality_report(check_counts(fact, indicator_catalog)).collect()
-    ]
-    for name, failures, passed in rows:
-        if passed:
-            log.info("pass  %s", name)
-        else:
-            log.error("FAIL  %-46s %d failures", name, failures)
-    report = spark.createDataFrame(rows, QUALITY_REPORT_SCHEMA)
-    failed = [name for name, _, passed in rows if not passed]
-    if failed and raise_on_failure:
-        raise QualityGateError("quality checks failed: " + "; ".join(failed))
-    return report
+    report = quality_report(check_counts(fact, indicator_catalog)).toPandas()
+    violated = report[~report["passed"]]
+    log.log(
+        logging.WARNING if len(violated) else logging.INFO,
+        "quality gate: %d of %d rules hold\n%s", len(report) - len(violated), len(report), report.to_string(index=False),
+    )
+    if raise_on_failure and len(violated):
+        counts = (f"{name} ({count})" for name, count in zip(violated["check_name"], violated["failures"]))
+        raise QualityGateError(f"the fact table breaks {len(violated)} rule(s): {', '.join(counts)}")
+    return fact.sparkSession.createDataFrame(report, QUALITY_REPORT_SCHEMA)
+
+
+def count_violations(fact: DataFrame, rule: str, indicator_catalog: DataFrame, defaults=DEFAULTS) -> DataFrame:
+    """One row (failures) for a single rule. Only the rule on unique keys groups the table; the others count rows where they lie."""
+    value, year = F.col("value"), F.col("year")
+    if rule == "unique_key":
+        keys = fact.groupBy(*FACT_KEY).agg(F.count(F.lit(1)).alias("rows"))
+        return keys.agg(F.count_if(F.col("rows") > 1).alias("failures"))
+    if rule == "percent_range":
+        bounded = fact.join(percent_indicators(indicator_catalog), "indicator", "left_semi")
+        return bounded.agg(F.count_if((value < 0) | (value > 100)).alias("failures"))
+    broken = {
+        "value_not_null": value.isNull(),
+        "country_not_null": F.col("country_iso3").isNull(),
+        "year_not_null": year.isNull(),
+        "year_range": ~year.between(defaults.year_lo, defaults.year_hi),
+    }
+    return fact.agg(F.count_if(broken[rule]).alias("failures"))
 
 
 # --- Profiles of the staging tables ------------------------------------------------------------
@@ -150,49 +163,6 @@ def profile_recall_coverage(stg_dhs: DataFrame) -> DataFrame:
 
 # --- Expected results as DuckDB SQL over the project tables ------------------------------------
 
-_PCT_NAMES = "(SELECT indicator_name FROM indicator_catalog WHERE percent_bounded)"
-
-CHECK_UNIQUE_KEY_SQL = f"""{FACT_CTE}
-SELECT CAST(count(*) AS BIGINT) AS failures FROM (
-  SELECT country_iso3, year, indicator, source FROM fact GROUP BY ALL HAVING count(*) > 1)
-"""
-
-CHECK_VALUE_NOT_NULL_SQL = f"{FACT_CTE} SELECT CAST(count(*) AS BIGINT) AS failures FROM fact WHERE value IS NULL"
-
-CHECK_COUNTRY_NOT_NULL_SQL = (
-    f"{FACT_CTE} SELECT CAST(count(*) AS BIGINT) AS failures FROM fact WHERE country_iso3 IS NULL"
-)
-
-CHECK_YEAR_NOT_NULL_SQL = f"{FACT_CTE} SELECT CAST(count(*) AS BIGINT) AS failures FROM fact WHERE year IS NULL"
-
-CHECK_YEAR_RANGE_SQL = (
-    f"{FACT_CTE} SELECT CAST(count(*) AS BIGINT) AS failures FROM fact WHERE year < 1930 OR year > 2030"
-)
-
-CHECK_PERCENT_RANGE_SQL = f"""{FACT_CTE}
-SELECT CAST(count(*) AS BIGINT) AS failures FROM fact
-WHERE indicator IN {_PCT_NAMES} AND (value < 0 OR value > 100 OR isnan(value))
-"""
-
-QUALITY_REPORT_SQL = f"""{FACT_CTE},
-counts AS (
-  SELECT (SELECT count(*) FROM (SELECT 1 FROM fact GROUP BY country_iso3, year, indicator, source
-                                HAVING count(*) > 1)) AS c1,
-         count(*) FILTER (WHERE value IS NULL) AS c2,
-         count(*) FILTER (WHERE country_iso3 IS NULL) AS c3,
-         count(*) FILTER (WHERE year IS NULL) AS c4,
-         count(*) FILTER (WHERE year < 1930 OR year > 2030) AS c5,
-         count(*) FILTER (WHERE indicator IN {_PCT_NAMES} AND (value < 0 OR value > 100 OR isnan(value))) AS c6
-  FROM fact)
-SELECT check_name, CAST(failures AS BIGINT) AS failures, failures = 0 AS passed FROM (
-  SELECT 'no duplicate country-year-indicator-source' AS check_name, c1 AS failures FROM counts UNION ALL
-  SELECT 'no null values', c2 FROM counts UNION ALL
-  SELECT 'no null countries', c3 FROM counts UNION ALL
-  SELECT 'no null years', c4 FROM counts UNION ALL
-  SELECT 'years within a sane range', c5 FROM counts UNION ALL
-  SELECT 'percentage indicators between 0 and 100', c6 FROM counts)
-"""
-
 PROFILE_DIMENSION_VALUES_SQL = f"""WITH {STAGING_CTE}
 SELECT indicator, sex_dimension AS dimension_value, CAST(count(*) AS BIGINT) AS row_count
 FROM stg_who GROUP BY ALL

@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from gapwise.config import DEFAULTS
 from gapwise.functions import coerce
 from gapwise.functions.sql_text import LATEST_RUN, jdouble, jint, jtext
-from gapwise.sources.tables import spread
 
 TEXT, INT, DOUBLE = "text", "int", "double"
 
@@ -63,18 +62,18 @@ def stage_records(records: DataFrame, fields: list[tuple[str, str, str]]) -> Dat
 
 def stage_estimates(estimate_records: DataFrame, run: str) -> DataFrame:
     """The 13-column estimate staging table of one run."""
-    return stage_records(spread(estimate_records.where(F.col("run_date") == F.lit(run))), ESTIMATE_FIELDS)
+    return stage_records(estimate_records.where(F.col("run_date") == F.lit(run)), ESTIMATE_FIELDS)
 
 
 def stage_surveys(survey_records: DataFrame, run: str) -> DataFrame:
     """The 9-column survey staging table of one run; empty, with its schema, when the run has none."""
-    return stage_records(spread(survey_records.where(F.col("run_date") == F.lit(run))), SURVEY_FIELDS)
+    return stage_records(survey_records.where(F.col("run_date") == F.lit(run)), SURVEY_FIELDS)
 
 
 def coerce_field(records: DataFrame, json_field: str, kind: str) -> DataFrame:
     """One raw field of every record row, as its JSON text and as the coerced value."""
     typed = coerce.read_fields(
-        spread(records), [("value", json_field, _KIND[kind])], ["run_date", "indicator_name", "row_pos", "record"],
+        records, [("value", json_field, _KIND[kind])], ["run_date", "indicator_name", "row_pos", "record"],
         keep_variants=True,
     )
     return typed.select(
@@ -95,7 +94,7 @@ def quarantine_invalid_fields(estimate_records: DataFrame, survey_records: DataF
     for feed, records in ((DEFAULTS.estimate_feed, estimate_records), (DEFAULTS.survey_feed, survey_records)):
         checked = QUARANTINE_FIELDS[feed]
         typed = coerce.read_fields(
-            spread(records.where(F.col("run_date") == F.lit(run))),
+            records.where(F.col("run_date") == F.lit(run)),
             [(f"_c_{fld}", fld, _KIND[kind]) for fld, kind in checked],
             ["indicator_name", "row_pos", "record"],
             keep_variants=True,
@@ -131,7 +130,7 @@ def quarantine_summary(estimate_records: DataFrame, survey_records: DataFrame) -
     for feed, records in ((DEFAULTS.estimate_feed, estimate_records), (DEFAULTS.survey_feed, survey_records)):
         checked = QUARANTINE_FIELDS[feed]
         typed = coerce.read_fields(
-            spread(records),
+            records,
             [(f"_c_{fld}", fld, _KIND[kind]) for fld, kind in checked],
             ["run_date", "indicator_name"],
             keep_variants=True,

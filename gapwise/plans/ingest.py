@@ -118,6 +118,7 @@ def ingest_run(
         records, manifest = records.unionByName(r), manifest.unionByName(m)
     snapshots.sink_raw_snapshot(records, manifest, snapshot_root)
     landed = snapshots.read_manifest(spark, snapshot_root).where(F.col("run_date") == F.lit(run_date))
-    for r in landed.where(F.col("row_count") == 0).select("source", "indicator_name").collect():
-        log.warning("%s %s: 0 rows - check the indicator code", r["source"], r["indicator_name"])
+    nothing = [f"{r['source']}/{r['indicator_name']}" for r in landed.where("row_count = 0").collect()]
+    if nothing:
+        log.warning("run %s has no records for: %s", run_date, ", ".join(sorted(nothing)))
     return landed

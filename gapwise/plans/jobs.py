@@ -15,10 +15,12 @@ Tables in a warehouse::
     fct_health_indicators/        published, checked fact table
     fact_current/                 fact table merged run by run (upsert by key)
     preview_csv/                  the browsable preview export
+    built_from/                   for staging and fact tables: a digest of their input, and their row count
 """
 
 from __future__ import annotations
 
+import hashlib
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
@@ -40,6 +42,7 @@ QUARANTINE = "quarantine"
 CANDIDATE = f"build/{FACT_TABLE}"
 FACT_CURRENT = "fact_current"
 PREVIEW_CSV = "preview_csv"
+STAMPS = "built_from"
 
 
 class NoPublishedTable(RuntimeError):
@@ -96,7 +99,8 @@ def load_run(spark: SparkSession, folder: str, warehouse: str | None = None) ->
     ctx.index.require_intact(ctx.run)
     counts = []
     for name, df, schema in ((STG_WHO, ctx.stg_who(), STG_WHO_SCHEMA), (STG_DHS, ctx.stg_dhs(), STG_DHS_SCHEMA)):
-        written = write_table(df.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields]), _path(warehouse, name))
+        typed = df.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
+        written = write_stamped(typed, warehouse, name, input_stamp(ctx))
         counts.append((name, ctx.run, written.count()))
     return _record_load(spark, warehouse, counts)
 
@@ -115,19 +119,37 @@ def _record_load(spark: SparkSession, warehouse: str, entries: list[tuple[str, s
     return write_table(report, _path(warehouse, LOAD_REPORT))
 
 
-def loaded_staging(spark: SparkSession, warehouse: str, run: str) -> tuple[DataFrame, DataFrame] | None:
-    """The staging tables of the warehouse when they hold ``run``, else None."""
-    report = read_table(spark, _path(warehouse, LOAD_REPORT))
-    if report is None:
-        return None
-    runs = {r["table_name"]: r["run_date"] for r in report.collect()}
-    if runs.get(STG_WHO) != run or runs.get(STG_DHS) != run:
-        return None
-    who = read_table(spark, _path(warehouse, STG_WHO), STG_WHO_SCHEMA)
-    dhs = read_table(spark, _path(warehouse, STG_DHS), STG_DHS_SCHEMA)
-    if who is None or dhs is None:
-        return None
-    return who, dhs
+def input_stamp(ctx: RunContext) -> str:
+    """A digest of what a run is built from: its folder, and the ingest time and state of each of its envelopes."""
+    envelopes = ctx.store.snapshot_files.where(F.col("run_date") == F.lit(ctx.run))
+    listed = envelopes.select("source", "indicator_name", "ingested_at", "has_rows").collect()
+    return hashlib.sha256(repr((ctx.store.folder.rstrip("/"), ctx.run, sorted(map(tuple, listed), key=repr))).encode()).hexdigest()
+
+
+def write_stamped(df: DataFrame, warehouse: str, name: str, stamp: str) -> DataFrame:
+    """Replace a table, and record afterwards what it was built from and how many rows it has."""
+    spark, record = df.sparkSession, _path(warehouse, f"{STAMPS}/{name}")
+    stamps = "stamp string, row_count bigint"
+    write_table(spark.createDataFrame([("being written", 0)], stamps), record)
+    written = write_table(df, _path(warehouse, name))
+    write_table(spark.createDataFrame([(stamp, written.count())], stamps), record)
+    return written
+
+
+def read_stamped(spark: SparkSession, warehouse: str, name: str, stamp: str, schema=None) -> DataFrame | None:
+    """The table, if it was built in full from the input that ``stamp`` tells of and still has all its rows; else None."""
+    record = read_table(spark, _path(warehouse, f"{STAMPS}/{name}"))
+    known = None if record is None else record.first()
+    table = read_table(spark, _path(warehouse, name), schema) if known and known["stamp"] == stamp else None
+    return table if table is not None and table.count() == known["row_count"] else None
+
+
+def loaded_staging(ctx: RunContext, warehouse: str) -> tuple[DataFrame, DataFrame] | None:
+    """The staging tables of the warehouse if they were built from the run's present input, else None."""
+    stamp = input_stamp(ctx)
+    who = read_stamped(ctx.spark, warehouse, STG_WHO, stamp, STG_WHO_SCHEMA)
+    dhs = read_stamped(ctx.spark, warehouse, STG_DHS, stamp, STG_DHS_SCHEMA)
+    return None if who is None or dhs is None else (who, dhs)
 
 
 def write_staging(spark: SparkSession, folder: str, table: str, warehouse: str | None = None) -> DataFrame:
@@ -135,7 +157,7 @@ def write_staging(spark: SparkSession, folder: str, table: str, warehouse: str |
     warehouse = _warehouse(spark, folder, warehouse)
     ctx = run_context(spark, folder)
     df = ctx.stg_who() if table == STG_WHO else ctx.stg_dhs()
-    written = write_table(df, _path(warehouse, table))
+    written = write_stamped(df, warehouse, table, input_stamp(ctx))
     _record_load(spark, warehouse, [(table, ctx.run, written.count())])
     return written
 
@@ -162,7 +184,7 @@ def write_quarantine(spark: SparkSession, folder: str, warehouse: str | None = N
 
 
 def _staged(ctx: RunContext, warehouse: str) -> tuple[DataFrame, DataFrame]:
-    loaded = loaded_staging(ctx.spark, warehouse, ctx.run)
+    loaded = loaded_staging(ctx, warehouse)
     if loaded is not None:
         return loaded
     return ctx.stg_who(), ctx.stg_dhs()
@@ -196,7 +218,7 @@ def check_and_publish(spark: SparkSession, folder: str, warehouse: str | None =
         log.info("%s %s: %d rows", FACT_TABLE, r["source"] or "total", r["row_count"])
     catalog = SnapshotStore(spark, folder).indicator_catalog
     report = quality.run_quality_gate(candidate, catalog, raise_on_failure=True)
-    write_table(candidate, _path(warehouse, FACT_TABLE))
+    write_stamped(candidate, warehouse, FACT_TABLE, input_stamp(run_context(spark, folder, run)))
     return report
 
 
@@ -207,11 +229,11 @@ def transform_run(spark: SparkSession, folder: str, warehouse: str | None = None
     return check_and_publish(spark, folder, warehouse, run)
 
 
-def published_fact(spark: SparkSession, warehouse: str) -> DataFrame:
-    """The published fact table; fails when none has been published."""
-    fact = read_table(spark, _path(warehouse, FACT_TABLE), FACT_SCHEMA)
+def published_fact(spark: SparkSession, folder: str, warehouse: str) -> DataFrame:
+    """The published fact table of the folder's latest run; fails when that run hasn't been published as it is now."""
+    fact = read_stamped(spark, warehouse, FACT_TABLE, input_stamp(run_context(spark, folder)), FACT_SCHEMA)
     if fact is None:
-        raise NoPublishedTable(f"no published fact table under {warehouse}; run the transform first")
+        raise NoPublishedTable(f"the latest run of {folder} isn't published under {warehouse}; run the transform first")
     return fact
 
 
@@ -236,7 +258,7 @@ def reconcile_report(spark: SparkSession, folder: str, warehouse: str | None = N
     shift-0 row of the sweep, so the same-year pairs are joined once.
     """
     warehouse = _warehouse(spark, folder, warehouse)
-    fact = published_fact(spark, warehouse)
+    fact = published_fact(spark, folder, warehouse)
     surveys = reconcile.survey_series(fact, defaults.survey_indicator, defaults.survey_source)
     estimates = reconcile.estimate_series(fact, defaults.estimate_indicator, defaults.estimate_source)
     w = defaults.window_years
@@ -310,88 +332,28 @@ def land_snapshot(spark: SparkSession, folder: str, root: str | None = None) ->
 def fact_merge_upsert(spark: SparkSession, folder: str, warehouse: str | None = None) -> DataFrame:
     """Merge each run's checked fact rows into a current table by key, in run order.
 
-    A run failing any quality rule is skipped. Each merged version is written to its own folder and
-    read back before the next run is merged, so lineage stays one step long; a version already written
-    for a run is reused, which makes a restarted replay resume where it stopped.
+    A run that holds a broken envelope or fails a quality rule is skipped. Each merged version is written to its own folder and read
+    back before the next run is merged. A version is used again only if it was written in full from the same input, the runs
+    before it included; so a restart resumes where it stopped, and a corrected run is merged again, as are those after it.
     """
     warehouse = _warehouse(spark, folder, warehouse)
-    store = SnapshotStore(spark, folder)
-    index = run_index(store.snapshot_files)
-    current = None
+    index = run_index(SnapshotStore(spark, folder).snapshot_files)
+    broken = {run for run, _ in index.broken}
+    current, stamp = None, ""
     for run in index.runs:
-        version = _path(warehouse, f"{FACT_CURRENT}/v_{run}")
-        existing = read_table(spark, version)
-        if existing is not None:
-            current = existing
-            continue
-        if any(r == run for r, _ in index.broken):
+        if run in broken:
             log.warning("run %s skipped: it holds broken envelopes", run)
             continue
-        fact = write_table(run_context(spark, folder, run).fact(), _path(warehouse, f"build/merge_{run}"))
-        report = quality.run_quality_gate(fact, store.indicator_catalog, raise_on_failure=False)
-        if report.where(~F.col("passed")).count():
-            log.warning("run %s skipped: it fails the quality gate", run)
-            continue
-        current = write_table(history.merge_fact_run(current, fact, run), version)
-    if current is None:
-        return spark.createDataFrame([], MERGED_FACT_SCHEMA)
-    return current
-
-
-# --- Expected results as DuckDB SQL over the project tables ------------------------------------
-
-RECONCILE_REPORT_SQL = f"""{reconcile.NAIVE_CTE},
-{reconcile.WINDOWED_DEF},
-shifts AS (SELECT CAST(range AS INTEGER) AS shift FROM range(5)),
-shift_pairs AS (SELECT s.shift, d.dhs_value, w.who_value FROM dhs d CROSS JOIN shifts s
-                JOIN who w ON w.country_iso3 = d.country_iso3 AND w.year = d.survey_year - s.shift),
-shift_summary AS (SELECT shift, {reconcile.summary_sql('dhs_value', 'who_value')} FROM shift_pairs GROUP BY shift),
-sweep AS (SELECT s.shift, coalesce(m.n, 0) AS n, m.mean_diff, m.mean_pct, m.dhs_higher
-          FROM shifts s LEFT JOIN shift_summary m USING (shift)),
-naive_row AS (SELECT {reconcile.summary_sql('dhs_value', 'who_value')} FROM naive),
-window_row AS (SELECT {reconcile.summary_sql('dhs_value', 'who_window')} FROM windowed),
-era_rows AS (SELECT {reconcile.era_sql('survey_year')} AS era, CAST(count(*) AS BIGINT) AS n,
-                    {reconcile.round1_sql(f"avg({reconcile.pct_sql('dhs_value', 'who_window')})")} AS mean_pct
-             FROM windowed GROUP BY 1)
-SELECT 'naive' AS method, CAST(NULL AS INTEGER) AS shift, CAST(NULL AS VARCHAR) AS era, n, mean_diff, mean_pct, dhs_higher
-FROM naive_row
-UNION ALL SELECT 'shift', shift, NULL, n, mean_diff, mean_pct, dhs_higher FROM sweep
-UNION ALL SELECT 'window', NULL, NULL, n, mean_diff, mean_pct, dhs_higher FROM window_row
-UNION ALL SELECT 'era', NULL, era, n, NULL, mean_pct, NULL FROM era_rows
-"""
-
-FACT_MERGE_UPSERT_SQL = f"""WITH
-stg_who AS ({staging.STAGE_ESTIMATES_ALL_RUNS_SQL}),
-stg_dhs AS ({staging.STAGE_SURVEYS_ALL_RUNS_SQL}),
-fact AS (
-  SELECT w.run_date, w.country_iso3, d.country_name, w.year, w.indicator, 'WHO' AS source, w.value, w.value_low,
-         w.value_high, CAST(NULL AS VARCHAR) AS recall_period, w.ingested_at
-  FROM stg_who w JOIN country_codes d ON d.country_iso3 = w.country_iso3
-  WHERE w.spatial_type = 'COUNTRY' AND (w.sex_dimension = 'SEX_BTSX' OR w.sex_dimension IS NULL)
-    AND (w.dim3 = 'WEALTHQUINTILE_TOTL' OR w.dim3 IS NULL) AND w.value IS NOT NULL
-  UNION ALL
-  SELECT s.run_date, d.country_iso3, d.country_name, s.year, s.indicator, 'DHS', s.value, NULL, NULL,
-         s.recall_period, s.ingested_at
-  FROM stg_dhs s JOIN country_codes d ON d.country_dhs = s.country_dhs
-  WHERE s.characteristic = 'Total' AND s.value IS NOT NULL
-    AND EXISTS (SELECT 1 FROM indicator_catalog c WHERE c.feed = 'dhs' AND c.indicator_name = s.indicator
-                AND c.recall_period = s.recall_period)),
-dupes AS (SELECT run_date, count(*) AS c1 FROM (
-            SELECT run_date FROM fact GROUP BY run_date, country_iso3, year, indicator, source HAVING count(*) > 1)
-          GROUP BY run_date),
-rules AS (SELECT run_date,
-                 count(*) FILTER (WHERE value IS NULL OR country_iso3 IS NULL OR year IS NULL
-                                  OR year < 1930 OR year > 2030
-                                  OR (indicator IN (SELECT indicator_name FROM indicator_catalog WHERE percent_bounded)
-                                      AND (value < 0 OR value > 100 OR isnan(value)))) AS bad
-          FROM fact GROUP BY run_date),
-passing AS (SELECT DISTINCT f.run_date FROM snapshot_files f
-            WHERE f.run_date NOT IN (SELECT run_date FROM snapshot_files WHERE NOT has_rows)
-              AND coalesce((SELECT c1 FROM dupes d WHERE d.run_date = f.run_date), 0) = 0
-              AND coalesce((SELECT bad FROM rules r WHERE r.run_date = f.run_date), 0) = 0),
-ranked AS (SELECT *, row_number() OVER (PARTITION BY country_iso3, year, indicator, source ORDER BY run_date DESC) AS rn
-           FROM fact WHERE run_date IN (SELECT run_date FROM passing))
-SELECT country_iso3, year, indicator, source, country_name, value, value_low, value_high, recall_period,
-       ingested_at, run_date
-FROM ranked WHERE rn = 1
-"""
+        ctx = run_context(spark, folder, run)
+        stamp = hashlib.sha256((stamp + input_stamp(ctx)).encode()).hexdigest()
+        version = f"{FACT_CURRENT}/v_{run}_{stamp[:12]}"
+        existing = read_stamped(spark, warehouse, version, stamp)
+        if existing is None:
+            fact = write_table(ctx.fact(), _path(warehouse, f"build/merge_{run}"))
+            report = quality.run_quality_gate(fact, ctx.store.indicator_catalog, raise_on_failure=False)
+            if report.where(~F.col("passed")).count():
+                log.warning("run %s skipped: it fails the quality gate", run)
+                continue
+            existing = write_stamped(history.merge_fact_run(current, fact, run), warehouse, version, stamp)
+        current = existing
+    return spark.createDataFrame([], MERGED_FACT_SCHEMA) if current is None else current

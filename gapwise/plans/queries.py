@@ -122,8 +122,7 @@ def quarantine_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 def _check(spark: SparkSession, folder: str, column: str, run: str | None) -> DataFrame:
     ctx = run_context(spark, folder, run)
-    counts = quality.check_counts(ctx.fact(), ctx.store.indicator_catalog)
-    return counts.select(F.col(column).alias("failures"))
+    return quality.count_violations(ctx.fact(), column, ctx.store.indicator_catalog, ctx.defaults)
 
 
 def check_unique_key(spark: SparkSession, folder: str, run: str | None = None) -> DataFrame:
@@ -176,7 +175,10 @@ def profile_recall_coverage(spark: SparkSession, folder: str, run: str | None =
 def table_counts(spark: SparkSession, folder: str, run: str | None = None) -> DataFrame:
     """Row counts of both staging tables and the fact table, in total and by source."""
     ctx = run_context(spark, folder, run)
-    return harmonise.table_counts(ctx.stg_who(), ctx.stg_dhs(), ctx.fact())
+    fact = ctx.fact()  # fails if the run holds a broken envelope
+    # Staging drops no record, so its rows are counted without reading the records' text.
+    estimates, surveys = (t.where(F.col("run_date") == F.lit(ctx.run)) for t in (ctx.store.estimate_records, ctx.store.survey_records))
+    return harmonise.table_counts(estimates, surveys, fact)
 
 
 # --- Reconciliation ----------------------------------------------------------------------------

@@ -123,16 +123,3 @@ def latest_run(snapshot_files: DataFrame) -> str:
 def resolve_run(store: SnapshotStore, run: str | None) -> str:
     """The requested run, or the latest one when ``run`` is None."""
     return run if run is not None else latest_run(store.snapshot_files)
-
-
-def spread(df: DataFrame) -> DataFrame:
-    """Spread a scan that came back as fewer splits than the session has cores.
-
-    A small record table stored as one or two Parquet row groups scans as one or two tasks, which
-    would leave the JSON parsing on one core; a round-robin repartition spreads it. Large inputs scan
-    as many splits and pass through untouched, so no shuffle is added where the scan is already wide.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df

@@ -29,6 +29,7 @@ import urllib.parse
 import urllib.request
 from dataclasses import dataclass
 from datetime import datetime, timezone
+from itertools import chain, takewhile
 
 from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
 
@@ -52,19 +53,6 @@ def resolve_transport(spec: str, arg: str | None):
     return factory(arg)
 
 
-def get_with_retries(get, url: str, params: dict, attempts: int, timeout: float, pause: float) -> dict:
-    """Call ``get`` up to ``attempts`` times, pausing between tries; re-raise the last failure."""
-    last: Exception | None = None
-    for attempt in range(1, attempts + 1):
-        try:
-            return get(url, params, timeout)
-        except Exception as exc:  # every request error is retried, client errors included
-            last = exc
-            if attempt < attempts:
-                time.sleep(pause)
-    raise RuntimeError(f"failed to fetch {url} after {attempts} attempts") from last
-
-
 def _csv(text: str | None) -> list[str]:
     return [t for t in (text or "").split(",") if t]
 
@@ -99,6 +87,26 @@ class _Options:
         )
 
 
+class Client:
+    """Requests to one API root; a request that fails is sent again after a pause, as often as the options allow."""
+
+    def __init__(self, options: _Options):
+        self.options = options
+        self.get = resolve_transport(options.transport, options.transport_arg)
+
+    def __call__(self, path: str, **params) -> dict:
+        url = f"{self.options.base_url}/{path}"
+        pauses = [self.options.pause] * (self.options.attempts - 1)
+        while True:
+            try:
+                return self.get(url, params, self.options.timeout)
+            except Exception as error:
+                if not pauses:
+                    error.add_note(f"no answer from {url} in {self.options.attempts} tries")
+                    raise
+                time.sleep(pauses.pop())
+
+
 class IndicatorPartition(InputPartition):
     def __init__(self, indicator_code: str, countries: list[str], batch: int):
         super().__init__((indicator_code, tuple(countries), batch))
@@ -125,15 +133,11 @@ class _ODataReader(DataSourceReader):
         return [IndicatorPartition(code, batch, n) for code in o.indicators for n, batch in enumerate(batches)]
 
     def read(self, partition: IndicatorPartition):
-        o = self.opts
-        get = resolve_transport(o.transport, o.transport_arg)
-        params = {}
-        if partition.countries:
-            params["$filter"] = " or ".join(f"SpatialDim eq '{c}'" for c in partition.countries)
+        countries = " or ".join(f"SpatialDim eq '{c}'" for c in partition.countries)
         fetched_at = _now()
-        payload = get_with_retries(get, f"{o.base_url}/{partition.indicator_code}", params, o.attempts, o.timeout, o.pause)
-        for i, row in enumerate(payload.get("value") or []):
-            yield (partition.indicator_code, partition.batch, i, _record_text(row), fetched_at)
+        answer = Client(self.opts)(partition.indicator_code, **({"$filter": countries} if countries else {}))
+        for place, record in enumerate(answer.get("value") or ()):
+            yield partition.indicator_code, partition.batch, place, _record_text(record), fetched_at
 
 
 class _PagedReader(DataSourceReader):
@@ -144,27 +148,18 @@ class _PagedReader(DataSourceReader):
         return [IndicatorPartition(code, self.opts.countries, 0) for code in self.opts.indicators]
 
     def read(self, partition: IndicatorPartition):
-        o = self.opts
-        get = resolve_transport(o.transport, o.transport_arg)
-        fetched_at = _now()
-        position, page = 0, 1
-        while True:
-            params = {
-                "countryIds": ",".join(partition.countries),
-                "indicatorIds": partition.indicator_code,
-                "f": "json",
-                "perpage": o.per_page,
-                "page": page,
-            }
-            payload = get_with_retries(get, f"{o.base_url}/data", params, o.attempts, o.timeout, o.pause)
-            rows = payload.get("Data") or []
-            for row in rows:
-                yield (partition.indicator_code, 0, position, _record_text(row), fetched_at)
-                position += 1
-            total_pages = payload.get("TotalPages", 1) or 1
-            if page >= total_pages or not rows:
-                break
-            page += 1
+        client, fetched_at = Client(self.opts), _now()
+        fixed = {"indicatorIds": partition.indicator_code, "countryIds": ",".join(partition.countries), "f": "json"}
+
+        def fetch(number: int) -> dict:
+            return client("data", **fixed, perpage=self.opts.per_page, page=number)
+
+        # The first page tells how many there are; the rest are asked for one by one until one is empty.
+        first = fetch(1)
+        pages = chain([first], map(fetch, range(2, (first.get("TotalPages") or 1) + 1)))
+        records = chain.from_iterable(takewhile(bool, (page.get("Data") for page in pages)))
+        for place, record in enumerate(records):
+            yield partition.indicator_code, 0, place, _record_text(record), fetched_at
 
 
 class ODataIndicatorSource(DataSource):

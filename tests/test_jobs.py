@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from gapwise.operators.quality import QualityGateError
 from gapwise.plans import jobs
 from gapwise.plans import queries as q
+from gapwise.plans.context import run_context
 from gapwise.sources.tables import SnapshotError
 from tests.golden import estimate, golden_records, write_store
 
@@ -89,7 +90,7 @@ def test_staging_writes_keep_the_load_report_true(spark, golden, warehouse):
     jobs.stage_estimates(spark, golden, warehouse)
     report = sorted(rows(spark.read.parquet(f"{warehouse}/load_report")))
     assert report == [("stg_dhs", "2026-12-07", 13), ("stg_who", "2026-12-07", 34)]
-    assert jobs.loaded_staging(spark, warehouse, "2026-12-07") is not None
+    assert jobs.loaded_staging(run_context(spark, golden), warehouse) is not None
 
 
 def test_broken_envelope_fails_scan_and_staging(spark, tmp_path):
@@ -101,3 +102,30 @@ def test_broken_envelope_fails_scan_and_staging(spark, tmp_path):
         jobs.load_run(spark, folder, str(tmp_path / "wh"))
     assert q.scan_envelopes(spark, folder, source="who").count() == 2
     assert q.filter_country_level(spark, folder).count() == 33  # the estimates of the run are intact
+
+
+def test_staging_of_other_input_is_not_used_again(spark, golden, warehouse, tmp_path):
+    """After a clean load, a store with a fault but the same run date fails the gate; so does no emptied table pass it."""
+    jobs.load_run(spark, golden, warehouse)
+    who, dhs = golden_records()
+    faulty = write_store(spark, str(tmp_path / "faulty"), who=who + [("under_five_mortality_rate", estimate("NGA", 2003, 1))], dhs=dhs)
+    with pytest.raises(QualityGateError):
+        jobs.transform_run(spark, faulty, warehouse)
+    spark.read.parquet(f"{warehouse}/stg_who").limit(0).write.mode("overwrite").parquet(f"{warehouse}/stg_who")
+    jobs.transform_run(spark, golden, warehouse)
+    assert spark.read.parquet(f"{warehouse}/fct_health_indicators").where("source = 'WHO'").count() == 29
+
+
+def test_report_refuses_a_table_of_an_older_run(spark, golden, warehouse, tmp_path):
+    jobs.transform_run(spark, golden, warehouse)
+    who, dhs = golden_records()
+    newer = write_store(spark, str(tmp_path / "newer"), who=who, dhs=dhs, run="2026-12-14")
+    with pytest.raises(jobs.NoPublishedTable):
+        jobs.reconcile_report(spark, newer, warehouse)
+
+
+def test_single_checks_count_without_grouping(spark, golden):
+    for check in (q.check_value_not_null, q.check_country_not_null, q.check_year_not_null, q.check_year_range, q.check_percent_range):
+        df = check(spark, golden)
+        assert df.first()["failures"] == 0
+        assert "hashpartitioning(country_iso3" not in df._jdf.queryExecution().toString()

@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from gapwise.operators import reconcile
 from gapwise.plans import queries as q
 from gapwise.plans.context import run_context
-from gapwise.sources.tables import spread
 
 
 def rows(df):
@@ -98,12 +97,3 @@ def test_quantiles_are_within_rank_tolerance(spark, data_dir):
             target = math.ceil(qv * len(values))
             ranks = [i + 1 for i, v in enumerate(values) if v == got]
             assert ranks and min(abs(rank - target) for rank in ranks) <= slack
-
-
-def test_spread_leaves_wide_scans_alone(spark):
-    cores = spark.sparkContext.defaultParallelism
-    wide = spark.range(0, 1000, numPartitions=cores * 2)
-    assert spread(wide) is wide
-    narrow = spark.range(0, 1000, numPartitions=1)
-    assert spread(narrow).rdd.getNumPartitions() == cores
-    assert sorted(r[0] for r in spread(narrow).collect()) == list(range(1000))

@@ -72,4 +72,4 @@ def test_gate_reports_all_six_then_raises(spark, caplog):
     assert {name: failures for name, failures, _ in report}["no duplicate country-year-indicator-source"] == 1
     with pytest.raises(quality.QualityGateError):
         quality.run_quality_gate(fact, catalog)
-    assert "FAIL" in caplog.text and "years within a sane range" in caplog.text
+    assert "3 of 6 rules hold" in caplog.text and "years within a sane range" in caplog.text

@@ -52,6 +52,15 @@ def test_snapshot_round_trip_and_partition_replace(spark, tmp_path):
     again = snapshots.read_raw_snapshot(spark, root, "2026-01-05").collect()
     assert sorted((r["indicator_name"], r["record"]) for r in again) == [("alpha", '{"new": true}'), ("beta", '{"k": 2}')]
     assert all(isinstance(r["run_date"], str) for r in again)
+    counts = {r["indicator_name"]: r["row_count"] for r in snapshots.read_manifest(spark, root).collect()}
+    assert counts == {"alpha": 1, "beta": 1, "empty": 0}
+
+    # A later fetch of beta finds nothing: its old record no longer counts, and alpha's stays.
+    later = [(*row[:5], "2026-01-05T09:00:00+00:00", True) for row in manifest("2026-01-05", ["beta"])]
+    snapshots.sink_raw_snapshot(spark.createDataFrame([], RAW_RECORD_SCHEMA), spark.createDataFrame(later, MANIFEST_SCHEMA), root)
+    assert [r["record"] for r in snapshots.read_raw_snapshot(spark, root).collect()] == ['{"new": true}']
+    counts = {r["indicator_name"]: r["row_count"] for r in snapshots.read_manifest(spark, root).collect()}
+    assert counts == {"alpha": 1, "beta": 0, "empty": 0}
 
 
 def test_envelope_files_are_read_with_their_rows(spark, tmp_path):

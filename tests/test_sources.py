@@ -57,17 +57,7 @@ def test_two_failures_then_success(spark, tmp_path):
 
 
 def test_three_failures_fail_the_job(spark, tmp_path):
-    with pytest.raises(Exception, match="after 3 attempts"):
-        read(spark, "gapwise_odata", "down", str(tmp_path / "c"), indicators="A", countries="NGA")
-
-
-def test_retry_helper_counts_attempts():
-    attempts = []
-
-    def get(url, params, timeout):
-        attempts.append(timeout)
-        raise OSError("made-up failure")
-
-    with pytest.raises(RuntimeError):
-        webapi.get_with_retries(get, "u", {}, attempts=3, timeout=60, pause=0)
-    assert attempts == [60, 60, 60]
+    calls = tmp_path / "c"
+    with pytest.raises(Exception, match="gapwise_odata|PYTHON"):
+        read(spark, "gapwise_odata", "down", str(calls), indicators="A", countries="NGA")
+    assert len(os.listdir(calls)) == 3
