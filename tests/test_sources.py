@@ -58,6 +58,6 @@ def test_two_failures_then_success(spark, tmp_path):
 
 def test_three_failures_fail_the_job(spark, tmp_path):
     calls = tmp_path / "c"
-    with pytest.raises(Exception, match="gapwise_odata|PYTHON"):
+    with pytest.raises(Exception, match="Python worker"):
         read(spark, "gapwise_odata", "down", str(calls), indicators="A", countries="NGA")
     assert len(os.listdir(calls)) == 3
