@@ -15,7 +15,7 @@ repeated comes back; so a passage that very many documents share counts once for
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -27,6 +27,8 @@ MARK = 24
 _BLOCK = 1 << 19
 _MIX = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0xD6E8FEB86659FD93], np.uint64)
 _LAST = np.iinfo(np.int64).max
+#: The part of a first digit that the first pass compares; what it takes for equal, the later ones tell apart.
+_UPPER = np.uint64(0xFFFFFFFFFFFF0000)
 
 _SENT = "digit int, chunk int, first binary, second binary, doc binary"
 _TOLD = "chunk int, kind int, digits binary, doc binary, several binary"
@@ -124,7 +126,7 @@ def _deal(chunk: int, digits: int, first: np.ndarray, second: np.ndarray | None,
     edges = np.searchsorted(first, (np.arange(1, digits, dtype=object) * (1 << 64) // digits).astype(np.uint64))
     edges = [0, *edges.tolist(), len(first)]
     rows = [
-        (d, chunk, first[a:b].tobytes(), None if second is None else second[a:b].tobytes(), None if docs is None else docs[a:b].tobytes())
+        (d, chunk, first[a:b].tobytes(), None if second is None else second[a:b].tobytes(), None if docs is None else _short(docs[a:b]).tobytes())
         for d, (a, b) in enumerate(zip(edges, edges[1:]))
         if b > a
     ]
@@ -137,16 +139,34 @@ def _join(column: pa.ChunkedArray, kind: type) -> np.ndarray:
     return np.frombuffer(b"".join(v for v in column.to_pylist() if v), kind)
 
 
+def _short(docs: np.ndarray) -> np.ndarray:
+    """Document ids in four bytes each, where they fit."""
+    return docs.astype(np.uint32) if len(docs) and docs.min() >= 0 and docs.max() < 1 << 32 else docs
+
+
+def _join_docs(docs: pa.ChunkedArray, digits: pa.ChunkedArray) -> np.ndarray:
+    """The document ids beside some digits of eight bytes; a row's ids have four or eight."""
+    parts = [
+        np.frombuffer(d, np.int64 if len(d) == len(v) else np.uint32).astype(np.int64)
+        for d, v in zip(docs.to_pylist(), digits.to_pylist())
+        if d
+    ]
+    return np.concatenate([np.array([], np.int64), *parts])
+
+
 def _tell(chunk: np.ndarray, kind: int, digits: np.ndarray, docs: np.ndarray | None = None, several: np.ndarray | None = None) -> pa.Table:
     """One row for each chunk with what it has to know."""
     order = np.argsort(chunk, kind="stable")
     chunks, starts = np.unique(chunk[order], return_index=True)
     parts = list(zip(starts, [*starts[1:], len(chunk)]))
-    cut = lambda values: [None if values is None else values[order[a:b]].tobytes() for a, b in parts]
+
+    def cut(values: np.ndarray | None, form: Callable = np.asarray) -> list[bytes | None]:
+        return [None if values is None else form(values[order[a:b]]).tobytes() for a, b in parts]
+
     return pa.table(
         [
             pa.array(chunks, pa.int32()), pa.array([kind] * len(chunks), pa.int32()),
-            *(pa.array(cut(values), pa.binary()) for values in (digits, docs, several)),
+            pa.array(cut(digits), pa.binary()), pa.array(cut(docs, _short), pa.binary()), pa.array(cut(several), pa.binary()),
         ],
         ["chunk", "kind", "digits", "doc", "several"],
     )
@@ -171,11 +191,14 @@ def repeated_passages(docs: DataFrame, depth: int = 50, chunk_bytes: int = 8 <<
 
     def first_digits(table: pa.Table) -> pa.Table:
         found = [runs.first for _, _, runs in _batches(table["text"], _docs(table), depth)]
-        return _deal(table["chunk"][0].as_py(), digits, np.unique(np.concatenate(found)), None, None)
+        dealt = _deal(table["chunk"][0].as_py(), digits, np.unique(np.concatenate(found) & _UPPER), None, None)
+        short = [np.frombuffer(v, np.uint8).reshape(-1, 8)[:, 2:].tobytes() for v in dealt["first"].to_pylist()]
+        return dealt.set_column(2, "first", pa.array(short, pa.binary()))
 
     def shared_digits(table: pa.Table) -> pa.Table:
-        first = _join(table["first"], np.uint64)
-        chunk = np.repeat(table["chunk"].to_numpy(), [len(v) // 8 for v in table["first"].to_pylist()])
+        short = _join(table["first"], np.uint8).reshape(-1, 6)
+        first = np.pad(short, ((0, 0), (2, 0))).view(np.uint64)[:, 0]
+        chunk = np.repeat(table["chunk"].to_numpy(), [len(v) // 6 for v in table["first"].to_pylist()])
         order = np.argsort(first, kind="stable")
         same = first[order[1:]] == first[order[:-1]]
         shared = order[np.append(same, False) | np.append(False, same)]
@@ -187,10 +210,10 @@ def repeated_passages(docs: DataFrame, depth: int = 50, chunk_bytes: int = 8 <<
         ids, parts = _docs(table), []
         batches = [(runs.first, runs.doc) for _, _, runs in _batches(table["text"], ids, depth)]
         first, doc = (np.concatenate(c) for c in zip(*batches))
-        pairs = np.unique(np.rec.fromarrays([first, doc]))["f0"]
+        pairs = np.unique(np.rec.fromarrays([first & _UPPER, doc]))["f0"]
         shared = np.union1d(_join(told["digits"], np.uint64), pairs[1:][pairs[1:] == pairs[:-1]])
         for _, _, runs in _batches(table["text"], ids, depth):
-            chosen = np.flatnonzero(np.isin(runs.first, shared))
+            chosen = np.flatnonzero(np.isin(runs.first & _UPPER, shared))
             parts.append((runs.first[chosen], runs.seconds(chosen), runs.doc[chosen]))
         first, second, doc = (np.concatenate(c) for c in zip(*parts))
         order = np.lexsort((doc, second, first))
@@ -200,7 +223,7 @@ def repeated_passages(docs: DataFrame, depth: int = 50, chunk_bytes: int = 8 <<
 
     def repeated_runs(table: pa.Table) -> pa.Table:
         chunk = np.repeat(table["chunk"].to_numpy(), [len(v) // 8 for v in table["first"].to_pylist()])
-        first, second, doc = _join(table["first"], np.uint64), _join(table["second"], np.uint64), _join(table["doc"], np.int64)
+        first, second, doc = _join(table["first"], np.uint64), _join(table["second"], np.uint64), _join_docs(table["doc"], table["first"])
         order = np.lexsort((doc, second, first))
         first, second, doc, chunk = first[order], second[order], doc[order], chunk[order]
         new_first = np.concatenate([[True], first[1:] != first[:-1]])
@@ -219,7 +242,7 @@ def repeated_passages(docs: DataFrame, depth: int = 50, chunk_bytes: int = 8 <<
 
     def repeated_windows(table: pa.Table) -> pa.Table:
         chunk = np.repeat(table["chunk"].to_numpy(), [len(v) // 8 for v in table["first"].to_pylist()])
-        found, doc = _join(table["first"], np.uint64), _join(table["doc"], np.int64)
+        found, doc = _join(table["first"], np.uint64), _join_docs(table["doc"], table["first"])
         order = np.argsort(found, kind="stable")
         same = found[order[1:]] == found[order[:-1]]
         shared = order[np.append(same, False) | np.append(False, same)]
@@ -232,7 +255,7 @@ def repeated_passages(docs: DataFrame, depth: int = 50, chunk_bytes: int = 8 <<
             judged = [(texts, runs, state, *_single(runs, state)) for _, texts, runs, state in _judged(table, told, depth)]
             known = told.filter(pa.array(told["kind"].to_numpy() == 2))
             found = np.concatenate([_join(known["digits"], np.uint64), *(j[4] for j in judged)])
-            shared, least = _least(found, np.concatenate([_join(known["doc"], np.int64), *(j[5] for j in judged)]))
+            shared, least = _least(found, np.concatenate([_join_docs(known["doc"], known["digits"]), *(j[5] for j in judged)]))
             for texts, runs, state, at, found, doc in judged:
                 hit = at[least[np.searchsorted(shared, found)] < doc]
                 start = np.concatenate([runs.start[state == 1], hit])
@@ -252,7 +275,7 @@ def repeated_passages(docs: DataFrame, depth: int = 50, chunk_bytes: int = 8 <<
 def _judged(table: pa.Table, told: pa.Table, depth: int) -> Iterator[tuple[int, list[bytes], _Runs, np.ndarray]]:
     """The chunk's runs with 1 where an earlier document has the whole run, and 2 where it may have some of its windows."""
     known = told.filter(pa.array(told["kind"].to_numpy() == 1))
-    second, doc, several = _join(known["digits"], np.uint64), _join(known["doc"], np.int64), _join(known["several"], bool)
+    second, doc, several = _join(known["digits"], np.uint64), _join_docs(known["doc"], known["digits"]), _join(known["several"], bool)
     order = np.argsort(second, kind="stable")
     second, doc, several = second[order], doc[order], several[order]
     for first, texts, runs in _batches(table["text"], _docs(table), depth):
