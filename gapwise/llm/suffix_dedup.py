@@ -185,7 +185,7 @@ def repeated_passages(docs: DataFrame, depth: int = 50, chunk_bytes: int = 8 <<
         raise ValueError(f"depth must be {MARK} or more")
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     chunks = size // chunk_bytes + 1
-    digits = chunks // 4 + 1
+    digits = chunks
     number = F.pmod(F.xxhash64("doc_id"), F.lit(chunks)).cast("int")
     dealt = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text").withColumn("chunk", number)
 
