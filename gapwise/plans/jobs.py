@@ -14,6 +14,7 @@ Tables in a warehouse::
     build/fct_health_indicators/  candidate fact table of the last build
     fct_health_indicators/        published, checked fact table
     fact_current/                 fact table merged run by run (upsert by key)
+    dashboard/                    the newest published value of every country, indicator and source
     preview_csv/                  the browsable preview export
     built_from/                   for staging and fact tables: a digest of their input, and their row count
 """
@@ -42,6 +43,7 @@ QUARANTINE = "quarantine"
 CANDIDATE = f"build/{FACT_TABLE}"
 FACT_CURRENT = "fact_current"
 PREVIEW_CSV = "preview_csv"
+DASHBOARD = "dashboard"
 STAMPS = "built_from"
 
 
@@ -172,6 +174,27 @@ def stage_surveys(spark: SparkSession, folder: str, warehouse: str | None = None
     return write_staging(spark, folder, STG_DHS, warehouse)
 
 
+def load_envelope_files(spark: SparkSession, root: str, warehouse: str, run: str | None = None) -> DataFrame:
+    """Stage a run of a tree of envelope files (default: the latest) into ``stg_who`` and ``stg_dhs``.
+
+    Both tables are replaced; a source without files leaves its table empty, and a document without rows fails the
+    job. Returns the rows of both tables, each with its ``table_name`` and NULL in the columns that only the other has.
+    """
+    run, sources = snapshots.envelope_run(spark, root, run)
+    run_dir, staged = f"{root.rstrip('/')}/{run}", []
+    for name, feed, stage, schema in (
+        (STG_WHO, DEFAULTS.estimate_feed, staging.stage_estimates, STG_WHO_SCHEMA),
+        (STG_DHS, DEFAULTS.survey_feed, staging.stage_surveys, STG_DHS_SCHEMA),
+    ):
+        found = feed in sources
+        table = stage(snapshots.envelope_records(spark, run_dir, feed), run) if found else spark.createDataFrame([], schema)
+        staged.append((name, write_stamped(table, warehouse, name, f"envelope files in {run_dir}")))
+    _record_load(spark, warehouse, [(name, run, table.count()) for name, table in staged])
+    who, dhs = (table.select(F.lit(name).alias("table_name"), "*") for name, table in staged)
+    both = who.unionByName(dhs, allowMissingColumns=True)
+    return both.select(*[c for c in both.columns if c != "ingested_at"], "ingested_at")
+
+
 def write_quarantine(spark: SparkSession, folder: str, warehouse: str | None = None) -> DataFrame:
     """Write the unreadable numeric fields of the latest run beside staging."""
     warehouse = _warehouse(spark, folder, warehouse)
@@ -229,6 +252,17 @@ def transform_run(spark: SparkSession, folder: str, warehouse: str | None = None
     return check_and_publish(spark, folder, warehouse, run)
 
 
+def publish_dashboard(spark: SparkSession, folder: str, warehouse: str | None = None) -> DataFrame:
+    """Check and publish the latest run, then replace the dashboard table with its newest values.
+
+    A failed check fails the job and leaves the earlier dashboard table as it was.
+    """
+    warehouse = _warehouse(spark, folder, warehouse)
+    transform_run(spark, folder, warehouse)
+    newest = reconcile.newest_values(published_fact(spark, folder, warehouse), SnapshotStore(spark, folder).indicator_catalog)
+    return write_table(newest, _path(warehouse, DASHBOARD))
+
+
 def published_fact(spark: SparkSession, folder: str, warehouse: str) -> DataFrame:
     """The published fact table of the folder's latest run; fails when that run hasn't been published as it is now."""
     fact = read_stamped(spark, warehouse, FACT_TABLE, input_stamp(run_context(spark, folder)), FACT_SCHEMA)

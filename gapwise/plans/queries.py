@@ -290,6 +290,12 @@ def multi_pair_reconcile(spark: SparkSession, folder: str, run: str | None = Non
     return reconcile.multi_pair_reconcile(ctx.fact(), ctx.pairs(), ctx.defaults)
 
 
+def gap_within_bounds(spark: SparkSession, folder: str, run: str | None = None) -> DataFrame:
+    """Surveys below, within and above the estimates' own uncertainty bounds, per catalogued pair and era."""
+    ctx = run_context(spark, folder, run)
+    return reconcile.gap_within_bounds(ctx.fact(), ctx.pairs(), ctx.defaults)
+
+
 def multi_pair_shift_sweep(spark: SparkSession, folder: str, run: str | None = None) -> DataFrame:
     """Shifted gap summary of every catalogued pair and every shift inside its window."""
     ctx = run_context(spark, folder, run)

@@ -3,7 +3,7 @@
 The stream reads a landed raw snapshot (see :mod:`gapwise.sources.snapshots`) as new Parquet files
 arrive. Each record row is keyed by its JSON ``Id``; rows without a readable Id are dropped. A
 streaming aggregation keeps, per Id, the greatest ``(run_date, row_pos)`` row with its indicator and
-record text. That state lives in the state store under the query's checkpoint, together with the list
+record text; where a run was fetched again, the newest fetch counts. That state lives in the state store under the query's checkpoint, together with the list
 of files already read, so a restarted query resumes where it stopped and never reads a file twice.
 
 Because the kept row is a maximum, the result does not depend on the order runs arrive in, and
@@ -29,6 +29,8 @@ from gapwise.functions import coerce
 from gapwise.functions.sql_text import jbigint
 from gapwise.schemas import RAW_RECORD_SCHEMA
 
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+
 CURRENT_SCHEMA = StructType(
     [
         StructField("record_id", LongType(), True),
@@ -41,20 +43,20 @@ CURRENT_SCHEMA = StructType(
 
 
 def keyed_estimates(raw: DataFrame, feed: str = DEFAULTS.estimate_feed) -> DataFrame:
-    """(record_id, run_date, row_pos, indicator_name, record) of a feed's rows with a readable Id."""
+    """(record_id, run_date, row_pos, ingested_at, indicator_name, record) of a feed's rows with a readable Id."""
     keyed = coerce.read_fields(
         raw.where(F.col("source") == F.lit(feed)),
         [("record_id", "Id", "bigint")],
-        ["run_date", "row_pos", "indicator_name", "record"],
+        ["run_date", "row_pos", "ingested_at", "indicator_name", "record"],
     )
-    return keyed.select("record_id", "run_date", "row_pos", "indicator_name", "record").where(
+    return keyed.select("record_id", "run_date", "row_pos", "ingested_at", "indicator_name", "record").where(
         F.col("record_id").isNotNull()
     )
 
 
 def latest_per_id(keyed: DataFrame) -> DataFrame:
-    """The greatest (run_date, row_pos) row per record Id; works on batch and streaming frames."""
-    latest = F.max(F.struct("run_date", "row_pos", "indicator_name", "record")).alias("_latest")
+    """The greatest (run_date, row_pos, ingested_at) row per record Id; works on batch and streaming frames."""
+    latest = F.max(F.struct("run_date", "row_pos", "ingested_at", "indicator_name", "record")).alias("_latest")
     return keyed.groupBy("record_id").agg(latest).select(
         "record_id",
         F.col("_latest.run_date").alias("run_date"),
@@ -85,7 +87,7 @@ def merge_batch(updates: DataFrame, table_path: str, buckets: int) -> None:
         touched = incoming.select("bucket").distinct()
         kept = existing.join(touched, "bucket", "left_semi").join(incoming.select("record_id"), "record_id", "left_anti")
         merged = kept.unionByName(incoming).checkpoint(eager=True)
-    merged.repartition("bucket").write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
+    merged.hint("rebalance", "bucket").write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
         "bucket"
     ).parquet(table_path)
 
@@ -105,13 +107,12 @@ def start_current_records(
     With ``available_now`` the query processes every file present and stops (a weekly job); otherwise
     it keeps polling for new runs. ``max_files_per_trigger`` bounds the size of each micro-batch. With
     ``rocksdb_state`` the per-Id state is kept in RocksDB on local disk instead of executor memory,
-    which large record populations need; it must be chosen before the checkpoint's first run.
+    which large record populations need; it must be chosen before the checkpoint's first run. ``buckets``
+    must stay the same for a table; a large bucket is written by several tasks.
     """
+    provider = spark.conf.get(STATE_STORE, None)
     if rocksdb_state:
-        spark.conf.set(
-            "spark.sql.streaming.stateStore.providerClass",
-            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
-        )
+        spark.conf.set(STATE_STORE, "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
     reader = spark.readStream.schema(RAW_RECORD_SCHEMA).option("basePath", landing_root)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
@@ -127,7 +128,14 @@ def start_current_records(
         .foreachBatch(upsert)
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    return writer.start()
+    try:
+        return writer.start()
+    finally:
+        # The query has its own copy of the settings from its start on.
+        if rocksdb_state and provider is None:
+            spark.conf.unset(STATE_STORE)
+        elif rocksdb_state:
+            spark.conf.set(STATE_STORE, provider)
 
 
 def current_records(spark: SparkSession, table_path: str) -> DataFrame:

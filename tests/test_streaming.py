@@ -16,9 +16,10 @@ MANIFEST_SCHEMA = (
 )
 
 
-def land(spark, root, run, records):
-    rows = [(run, "who", "C1", "alpha", f"{run}T06:00:00+00:00", i, json.dumps(r)) for i, r in enumerate(records)]
-    envelope = [(f"{run}/who/alpha.json", run, "who", "C1", "alpha", f"{run}T06:00:00+00:00", True)]
+def land(spark, root, run, records, hour=6):
+    fetched = f"{run}T{hour:02}:00:00+00:00"
+    rows = [(run, "who", "C1", "alpha", fetched, i, json.dumps(r)) for i, r in enumerate(records)]
+    envelope = [(f"{run}/who/alpha.json", run, "who", "C1", "alpha", fetched, True)]
     snapshots.sink_raw_snapshot(
         spark.createDataFrame(rows, RAW_RECORD_SCHEMA), spark.createDataFrame(envelope, MANIFEST_SCHEMA), root
     )
@@ -47,6 +48,15 @@ def test_stream_keeps_latest_record_per_id(spark, tmp_path):
     assert upsert.current_records(spark, table).groupBy("record_id").count().where(F.col("count") > 1).count() == 0
 
 
+def test_newest_fetch_of_a_run_counts(spark, tmp_path):
+    root, table, checkpoint = str(tmp_path / "landing"), str(tmp_path / "current"), str(tmp_path / "ckpt")
+    # Made-up correction on the same day: the corrected text sorts before the first one.
+    for hour, value in ((6, "z"), (9, "a")):
+        land(spark, root, "2026-01-05", [{"Id": 1, "v": value}], hour)
+        upsert.start_current_records(spark, root, table, checkpoint, buckets=2).awaitTermination()
+        assert current(spark, table) == {1: ("2026-01-05", value)}
+
+
 def test_batch_form_agrees(spark):
     rows = [("2026-01-05", "who", "C1", "alpha", "t", 0, '{"Id": 7, "v": 1}'),
             ("2026-01-12", "who", "C1", "alpha", "t", 3, '{"Id": 7, "v": 2}'),
@@ -58,7 +68,9 @@ def test_batch_form_agrees(spark):
 def test_stream_with_rocksdb_state(spark, tmp_path):
     root, table, checkpoint = str(tmp_path / "landing"), str(tmp_path / "current"), str(tmp_path / "ckpt")
     land(spark, root, "2026-01-05", [{"Id": 1, "v": "a"}, {"Id": 2, "v": "b"}])
+    before = spark.conf.get(upsert.STATE_STORE, None)
     query = upsert.start_current_records(spark, root, table, checkpoint, buckets=2, rocksdb_state=True)
+    assert spark.conf.get(upsert.STATE_STORE, None) == before
     query.awaitTermination()
-    spark.conf.unset("spark.sql.streaming.stateStore.providerClass")
+    assert list((tmp_path / "ckpt" / "state").rglob("*.zip")) or list((tmp_path / "ckpt" / "state").rglob("*.changelog"))
     assert current(spark, table) == {1: ("2026-01-05", "a"), 2: ("2026-01-05", "b")}
