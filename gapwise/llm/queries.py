@@ -127,8 +127,8 @@ def page_texts(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def documents_without_repeated_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Every document without the lines that repeat an earlier line, exactly or within two edits."""
-    return line_dedup.remove_repeated_lines(_table(spark, sf_dir, "documents").select("doc_id", "text"))
+    """Every document without the lines that repeat an earlier line, exactly or within a tenth of its length."""
+    return line_dedup.remove_repeated_lines(_table(spark, sf_dir, "documents").select("doc_id", "text"), chars_per_edit=10)
 
 
 def repeated_bytes(spark: SparkSession, sf_dir: str) -> DataFrame:
