@@ -23,16 +23,25 @@ KNOWN_FORMS = (
 )
 
 #: Character classes of candidates: an expression for the whole candidate, and the bits per character from which a window is random.
-CLASSES = (("hex", r"^[0-9a-fA-F]+$", 3.2), ("letters", r"^[A-Za-z]+$", 4.0), ("mixed", r"", 3.9))
+#: The smaller the alphabet, the fewer bits a random string has; about one in a hundred random strings of 20 characters has fewer than these.
+CLASSES = (
+    ("hex", r"^[0-9a-fA-F]+$", 2.9),
+    ("lower", r"^[a-z0-9]+$", 3.4),
+    ("upper", r"^[A-Z0-9]+=*$", 3.3),
+    ("letters", r"^[A-Za-z]+$", 3.55),
+    ("mixed", r"", 3.6),
+)
+
+#: A part of a path or name: words in one case or joined by capitals, with a short number at most, a number, or a few characters.
+_PART = r"(?>(?:[A-Z]*[a-z]+(?:[A-Z][a-z]{2,})*[0-9]{0,4}|[A-Z]+[0-9]{0,4}|[0-9]+|[A-Za-z0-9]{1,3})(?=[+/=_-]|$))"
 
-#: Harmless strings that look random: identifiers written with hyphens, dates and times, paths and web addresses,
-#: documentation keys, and words in one case.
+#: Harmless strings that look random: identifiers written with hyphens, dates and times, documentation keys,
+#: and words, paths and web addresses, which have word-like parts alone.
 ALLOWED = (
     r"^[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}$",
     r"^[0-9]{4}-[0-9]{2}-[0-9]{2}",
-    r"/.*/",
     r"(?i)example",
-    r"^[A-Z]?[a-z]+$|^[A-Z]+$",
+    rf"^[+/=_-]*+(?:{_PART}(?:[+/=_-]++|$))++$",
 )
 
 _CANDIDATE = r"[A-Za-z0-9+/_=-]{20,}"
