@@ -1,7 +1,7 @@
 """Benchmark decontamination with a positional inverted index of the corpus, as DataFrame operations alone.
 
-Every benchmark item is cut into windows of consecutive words. The index stores, for the terms that some window is looked up
-by, each document position (a posting). A window is looked up by its rarest term: each posting, less the term's
+Every benchmark item is cut into windows of consecutive words. The index lists, for the terms that some window is looked up
+by, each document position (a posting), and is made anew in each run. A window is looked up by its rarest term: each posting, less the term's
 offset in the window, is a place where the window would start. The window's other terms are then intersected at their
 own offsets there, in the document's words.
 """
