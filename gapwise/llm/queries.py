@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from gapwise.llm import (
-    chat, decontaminate, html_text, line_dedup, packing, quality, secret_scan, simhash, suffix_dedup, toxicity,
+    byte_pairs, chat, decontaminate, html_text, line_dedup, packing, quality, secret_scan, simhash, suffix_dedup, toxicity, whitening,
 )
 
 
@@ -142,3 +142,45 @@ def repeated_bytes(spark: SparkSession, sf_dir: str) -> DataFrame:
         F.size("spans").cast("bigint").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
     )
+
+
+def whitened_embeddings(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every embedding's first 16 whitened components, a row each, with its distance from the mean and how good the fit is."""
+    embeddings = _table(spark, sf_dir, "embeddings").select(
+        "vec_id", whitening.on_grid(F.col("embedding"), steps=64, offset=1_000_000).alias("vector")
+    ).where("vector is not null")
+    distinct = whitening.distinct_vectors(embeddings)
+    model = whitening.fit_whitening(distinct, components=16)
+    if model is None:
+        return spark.createDataFrame([], WHITENED)
+    sums = F.array(*(F.lit(total).cast("decimal(38,0)") for total in model.sums))
+    squares = F.zip_with("vector", sums, lambda x, total: (x * F.lit(model.rows) - total).cast("decimal(19,0)"))
+    deviation = F.aggregate(squares, F.lit(0).cast("decimal(38,0)"), lambda t, d: (t + d * d).cast("decimal(38,0)"))
+    shares = F.array(*(F.lit(float(v / model.total_variance)) for v in model.variances))
+    rows = whitening.whiten(embeddings, model).select(
+        "vec_id", deviation.try_cast("bigint").alias("deviation"), F.posexplode("whitened").alias("place", "whitened")
+    )
+    return rows.select(
+        "vec_id", (F.col("place") + 1).alias("component"), F.lit(model.rows).cast("bigint").alias("n"), "deviation", "whitened",
+        F.get(shares, F.col("place")).alias("explained"), F.lit(whitening.identity_error(distinct, model)).alias("identity_error"),
+    )
+
+
+WHITENED = (
+    "vec_id bigint, component int, n bigint, deviation bigint, whitened double, explained double, identity_error double"
+)
+
+
+def ranks_file() -> str:
+    """The byte-level vocabulary for many languages that documents are encoded with."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
+
+
+def encoded_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document's number of tokens, and digests of their ids and of the text read back from them."""
+    encoded = byte_pairs.encode_texts(_table(spark, sf_dir, "documents"), ranks_file())
+    return byte_pairs.decode_ids(encoded, ranks_file()).select(
+        "doc_id", F.size("ids").cast("bigint").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
