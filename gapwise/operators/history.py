@@ -7,13 +7,15 @@ NaN, as Spark's ``<=>`` defines.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gapwise.config import DEFAULTS
 from gapwise.functions import coerce
 from gapwise.functions.sql_text import jbigint, jdouble
-from gapwise.schemas import FACT_COLUMNS
+from gapwise.schemas import FACT_COLUMNS, HISTORY_SCHEMA
 
 IDENTITY_FIELD = {DEFAULTS.estimate_feed: "Id", DEFAULTS.survey_feed: "DataId"}
 VALUE_FIELD = {DEFAULTS.estimate_feed: "NumericValue", DEFAULTS.survey_feed: "Value"}
@@ -110,6 +112,33 @@ def merge_fact_run(current: DataFrame | None, run_fact: DataFrame, run_date: str
     return kept.unionByName(incoming)
 
 
+def changed_series(stored: DataFrame | None, run_fact: DataFrame) -> DataFrame:
+    """Per source, indicator and country, how many facts a run adds or gives another value (NaN equals NaN)."""
+    keys = ["source", "indicator", "country_iso3"]
+    if stored is not None:
+        before = stored.select(*FACT_KEY, F.col("value").alias("_before"), F.lit(True).alias("_known"))
+        joined = run_fact.join(before, FACT_KEY, "left")
+        run_fact = joined.where(F.col("_known").isNull() | ~F.col("value").eqNullSafe(F.col("_before")))
+    return run_fact.groupBy(*keys).agg(F.count(F.lit(1)).alias("changed"))
+
+
+def continue_history(valid: DataFrame, run_fact: DataFrame, run_date: str) -> DataFrame:
+    """The facts valid so far, carried on by a published run.
+
+    A fact that the run holds unchanged stays valid; one that it changes or lacks gets ``valid_to``; a new or changed one begins a
+    row. Returned are the rows valid after the run and those that it closed. A fact's key must be unique and not null.
+    """
+    names = [f.name for f in HISTORY_SCHEMA.fields]
+    dates = {"valid_from": F.lit(run_date), "valid_to": F.lit(None).cast("string")}
+    old = valid.select(*FACT_KEY, F.struct(*names).alias("old"))
+    new = run_fact.select(*FACT_KEY, F.struct(*(dates.get(c, F.col(c)).alias(c) for c in names)).alias("new"))
+    compared = ("value", "value_low", "value_high", "recall_period")
+    same = reduce(Column.__and__, (F.col(f"old.{c}").eqNullSafe(F.col(f"new.{c}")) for c in compared), F.expr("old IS NOT NULL AND new IS NOT NULL"))
+    closed = F.when(F.col("old").isNotNull(), F.col("old").withField("valid_to", F.lit(run_date)))
+    rows = F.when(same, F.array("old")).otherwise(F.array_compact(F.array(closed, "new")))
+    return old.join(new, FACT_KEY, "full_outer").select(F.inline(rows))
+
+
 # --- Expected results as DuckDB SQL over the project tables ------------------------------------
 
 _EST_IDS = f"""SELECT {jbigint('record', 'Id')} AS record_id, run_date, indicator_name, row_pos,

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gapwise.config import DEFAULTS
@@ -98,21 +98,43 @@ def quality_report(counts: DataFrame, by: list[str] | None = None) -> DataFrame:
     )
 
 
-def run_quality_gate(fact: DataFrame, indicator_catalog: DataFrame, raise_on_failure: bool = True) -> DataFrame:
-    """Run all six rules, log one summary of them, and raise if any was violated.
+def violation_measures(indicator_catalog: DataFrame, defaults=DEFAULTS) -> list[Column]:
+    """Aggregates counting the violations of every rule but the one on unique keys, to be taken while the facts are written.
 
-    Returns the report as a DataFrame; it has one row for each rule, and is collected once.
+    The names of the indicators in percent come from the catalogue, a configuration table.
     """
-    report = quality_report(check_counts(fact, indicator_catalog)).toPandas()
-    violated = report[~report["passed"]]
+    value, year = F.col("value"), F.col("year")
+    bounded = [r["indicator"] for r in percent_indicators(indicator_catalog).collect()]
+    return [
+        F.count_if(value.isNull()).alias("value_not_null"),
+        F.count_if(F.col("country_iso3").isNull()).alias("country_not_null"),
+        F.count_if(year.isNull()).alias("year_not_null"),
+        F.count_if((year < defaults.year_lo) | (year > defaults.year_hi)).alias("year_range"),
+        F.count_if(F.col("indicator").isin(bounded) & ((value < 0) | (value > 100))).alias("percent_range"),
+    ]
+
+
+def violated(counts: dict[str, int]) -> list[str]:
+    """The rules, by reported name, that the counts show violations of."""
+    return [f"{name} ({counts[rule]})" for rule, name in CHECKS if counts[rule]]
+
+
+def gate(spark: SparkSession, counts: dict[str, int], raise_on_failure: bool = True) -> DataFrame:
+    """The report on counted violations, six rows; logs it, and raises if any rule was violated."""
+    report = spark.createDataFrame([(name, counts[rule], not counts[rule]) for rule, name in CHECKS], QUALITY_REPORT_SCHEMA)
+    faults = violated(counts)
     log.log(
-        logging.WARNING if len(violated) else logging.INFO,
-        "quality gate: %d of %d rules hold\n%s", len(report) - len(violated), len(report), report.to_string(index=False),
+        logging.WARNING if faults else logging.INFO,
+        "quality gate: %d of %d rules hold%s", len(CHECKS) - len(faults), len(CHECKS), "".join(f"\n  violated: {fault}" for fault in faults),
     )
-    if raise_on_failure and len(violated):
-        counts = (f"{name} ({count})" for name, count in zip(violated["check_name"], violated["failures"]))
-        raise QualityGateError(f"the fact table breaks {len(violated)} rule(s): {', '.join(counts)}")
-    return fact.sparkSession.createDataFrame(report, QUALITY_REPORT_SCHEMA)
+    if raise_on_failure and faults:
+        raise QualityGateError(f"the fact table breaks {len(faults)} rule(s): {', '.join(faults)}")
+    return report
+
+
+def run_quality_gate(fact: DataFrame, indicator_catalog: DataFrame, raise_on_failure: bool = True) -> DataFrame:
+    """Run all six rules on any fact table, log one summary of them, and raise if any was violated."""
+    return gate(fact.sparkSession, check_counts(fact, indicator_catalog).first().asDict(), raise_on_failure)
 
 
 def count_violations(fact: DataFrame, rule: str, indicator_catalog: DataFrame, defaults=DEFAULTS) -> DataFrame:

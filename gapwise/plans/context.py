@@ -9,12 +9,14 @@ landed partitioned by run) skip the other runs.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import cached_property, reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from gapwise.config import DEFAULTS
 from gapwise.operators import harmonise, reconcile, staging
-from gapwise.sources.tables import RunIndex, SnapshotStore, run_index
+from gapwise.sources.tables import RunIndex, SnapshotStore, open_store, run_index
 
 
 @dataclass
@@ -30,12 +32,28 @@ class RunContext:
     def spark(self) -> SparkSession:
         return self.store.spark
 
+    @cached_property
+    def stamp(self) -> str:
+        """A checksum of all that the run's tables are built from: its envelopes and records, the catalogue and the crosswalk.
+
+        It depends on the rows alone, not on their files or order; so a run that is landed again unchanged keeps its stamp,
+        and one with any other record, rule or country gets a new one.
+        """
+        store = self.store
+        tables = [t.where(F.col("run_date") == F.lit(self.run)) for t in (store.snapshot_files, store.estimate_records, store.survey_records)]
+        tables += [store.country_codes, store.indicator_catalog]
+        rows = [
+            t.select(F.xxhash64(F.lit(n), *t.columns, *(F.isnull(c) for c in t.columns)).alias("row")) for n, t in enumerate(tables)
+        ]
+        hashed = reduce(DataFrame.unionAll, rows).agg(F.count("*"), F.bit_xor("row")).first()
+        return ":".join(map(str, (self.run, *hashed)))
+
     def stg_who(self) -> DataFrame:
-        self.index.require_intact(self.run, self.defaults.estimate_feed)
+        self.index.require_intact(self.run)
         return staging.stage_estimates(self.store.estimate_records, self.run)
 
     def stg_dhs(self) -> DataFrame:
-        self.index.require_intact(self.run, self.defaults.survey_feed)
+        self.index.require_intact(self.run)
         return staging.stage_surveys(self.store.survey_records, self.run)
 
     def dim(self) -> DataFrame:
@@ -64,9 +82,9 @@ class RunContext:
         return reconcile.catalog_pairs(self.store.indicator_catalog, self.defaults.survey_feed)
 
 
-def run_context(spark: SparkSession, folder: str, run: str | None = None, defaults=DEFAULTS) -> RunContext:
-    """The context of ``run`` (default: the latest run over both sources) of the store at ``folder``."""
-    store = SnapshotStore(spark, folder)
+def run_context(spark: SparkSession, source: str | SnapshotStore, run: str | None = None, defaults=DEFAULTS) -> RunContext:
+    """The context of ``run`` (default: the latest run over both sources) of a store, or of the store in a folder."""
+    store = open_store(spark, source)
     index = run_index(store.snapshot_files)
     chosen = run if run is not None else index.latest
     if chosen not in index.runs:

@@ -95,13 +95,6 @@ QUALITY_REPORT_SCHEMA = _schema(
     ("passed", BooleanType()),
 )
 
-GAP_SUMMARY_SCHEMA = _schema(
-    ("n", LongType()),
-    ("mean_diff", DoubleType()),
-    ("mean_pct", DoubleType()),
-    ("dhs_higher", LongType()),
-)
-
 # The fact table merged run by run: key columns first, then the rest, and the run that wrote the row.
 _MERGE_KEY = ["country_iso3", "year", "indicator", "source"]
 MERGED_FACT_SCHEMA = StructType(
@@ -110,6 +103,28 @@ MERGED_FACT_SCHEMA = StructType(
     + [StructField("run_date", StringType(), True)]
 )
 
+# Every published fact with the runs it was valid from and to.
+HISTORY_SCHEMA = StructType(
+    [f for k in _MERGE_KEY for f in FACT_SCHEMA.fields if f.name == k]
+    + [StructField("valid_from", StringType(), True), StructField("valid_to", StringType(), True)]
+    + [f for f in FACT_SCHEMA.fields if f.name not in (*_MERGE_KEY, "ingested_at")]
+)
+
+# One row for each run of a replay: what became of it, its counts, and the flagship result.
+REPLAY_SCHEMA = _schema(
+    ("run_date", StringType()),
+    ("status", StringType()),
+    ("who_rows", LongType()),
+    ("dhs_rows", LongType()),
+    ("fact_rows", LongType()),
+    ("failed_checks", LongType()),
+    ("n", LongType()),
+    ("mean_diff", DoubleType()),
+    ("mean_pct", DoubleType()),
+    ("dhs_higher", LongType()),
+    ("published_run", StringType()),
+)
+
 # --- The project tables of a snapshot store, read with these declared schemas --------------------
 
 RECORD_TABLE_SCHEMA = _schema(

@@ -37,6 +37,42 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+def _located(spark: SparkSession, path: str):
+    """The file system that a path names, whichever it is, and the path in it."""
+    found = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return found.getFileSystem(spark._jsc.hadoopConfiguration()), found
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder."""
+    files, found = _located(spark, path)
+    return files.exists(found)
+
+
+def last_note(spark: SparkSession, folder: str) -> str | None:
+    """The text of the file in a folder whose name sorts last, or None; hidden files don't count."""
+    files, found = _located(spark, folder)
+    names = [s.getPath().getName() for s in files.listStatus(found)] if files.exists(found) else []
+    last = max((n for n in names if n[0] not in "._"), default=None)
+    if last is None:
+        return None
+    stream = files.open(_located(spark, f"{folder}/{last}")[1])
+    try:
+        return spark._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+    finally:
+        stream.close()
+
+
+def write_note(spark: SparkSession, folder: str, name: str, text: str) -> None:
+    """Write a small text file; it gets its name only when it is complete."""
+    files, hidden = _located(spark, f"{folder}/.{name}")
+    stream = files.create(hidden)
+    stream.write(bytearray(text.encode()))
+    stream.close()
+    if not files.rename(hidden, _located(spark, f"{folder}/{name}")[1]):
+        raise OSError(f"can't write {folder}/{name}")
+
+
 def default_warehouse(spark: SparkSession, input_folder: str) -> str:
     """A warehouse folder for tables built from ``input_folder``, stable across reruns.
 

@@ -76,6 +76,11 @@ class SnapshotStore:
         raise ValueError(f"unknown feed {feed!r}")
 
 
+def open_store(spark: SparkSession, source: str | SnapshotStore) -> SnapshotStore:
+    """The store in a folder, or the store itself where the caller has opened one."""
+    return source if isinstance(source, SnapshotStore) else SnapshotStore(spark, source)
+
+
 @dataclass(frozen=True)
 class RunIndex:
     """Run dates of a manifest in ascending order, and the broken envelopes of each run."""

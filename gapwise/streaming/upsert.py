@@ -22,12 +22,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType
-from pyspark.sql.utils import AnalysisException
 
 from gapwise.config import DEFAULTS
 from gapwise.functions import coerce
 from gapwise.functions.sql_text import jbigint
 from gapwise.schemas import RAW_RECORD_SCHEMA
+from gapwise.session import path_exists
 
 STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 
@@ -70,10 +70,7 @@ def _bucketed(df: DataFrame, buckets: int) -> DataFrame:
 
 
 def read_current(spark: SparkSession, table_path: str) -> DataFrame | None:
-    try:
-        return spark.read.schema(CURRENT_SCHEMA).parquet(table_path)
-    except AnalysisException:
-        return None
+    return spark.read.schema(CURRENT_SCHEMA).parquet(table_path) if path_exists(spark, table_path) else None
 
 
 def merge_batch(updates: DataFrame, table_path: str, buckets: int) -> None:

@@ -52,3 +52,22 @@ def scenario_transport(arg: str):
         raise ValueError(f"unknown scenario {scenario}")
 
     return get
+
+
+def stored_transport(folder: str):
+    """Answers requests from the records of a stored snapshot."""
+    import json
+
+    import pyarrow.dataset as ds
+
+    def records(table: str, code: str) -> list[dict]:
+        stored = ds.dataset(f"{folder}/{table}.parquet", format="parquet").to_table().to_pylist()
+        return [json.loads(r["record"]) for r in sorted(stored, key=lambda r: r["row_pos"]) if r["indicator_code"] == code]
+
+    def get(url: str, params: dict, timeout: float) -> dict:
+        if "indicatorIds" in params:
+            return {"Data": records("survey_records", params["indicatorIds"]) if int(params["page"]) == 1 else [], "TotalPages": 1}
+        # One batch of countries asks for all of them here, so the filter needn't be read.
+        return {"value": records("estimate_records", url.rstrip("/").rsplit("/", 1)[-1])}
+
+    return get

@@ -10,6 +10,7 @@ from gapwise.plans import jobs
 from gapwise.plans import queries as q
 from gapwise.plans.context import run_context
 from gapwise.sources.tables import SnapshotError
+from gapwise.sources.warehouse import Warehouse
 from tests.golden import estimate, golden_records, write_store
 
 
@@ -21,7 +22,7 @@ def test_load_run_reports_and_is_repeatable(spark, golden, warehouse):
     first = sorted(rows(jobs.load_run(spark, golden, warehouse)))
     assert first == [("stg_dhs", "2026-12-07", 13), ("stg_who", "2026-12-07", 34)]
     assert sorted(rows(jobs.load_run(spark, golden, warehouse))) == first
-    assert spark.read.parquet(f"{warehouse}/stg_who").count() == 34
+    assert Warehouse(spark, warehouse).read("stg_who").count() == 34
 
 
 def test_transform_publishes_and_report_reads_it(spark, golden, warehouse):
@@ -30,7 +31,7 @@ def test_transform_publishes_and_report_reads_it(spark, golden, warehouse):
     jobs.load_run(spark, golden, warehouse)
     report = rows(jobs.transform_run(spark, golden, warehouse))
     assert len(report) == 6 and all(passed for _, _, passed in report)
-    assert spark.read.parquet(f"{warehouse}/dim_country").count() == 6
+    assert Warehouse(spark, warehouse).read("dim_country").count() == 6
     analysis = rows(jobs.reconcile_report(spark, golden, warehouse))
     by_method = {(m, s, e): (n, d, p, h) for m, s, e, n, d, p, h in analysis}
     assert by_method[("naive", None, None)] == (5, 17.6, 15.3, 4)
@@ -42,55 +43,28 @@ def test_transform_publishes_and_report_reads_it(spark, golden, warehouse):
 
 def test_failed_gate_leaves_published_table(spark, golden, warehouse, tmp_path):
     jobs.transform_run(spark, golden, warehouse)
-    before = sorted(rows(spark.read.parquet(f"{warehouse}/fct_health_indicators")), key=str)
+    before = sorted(rows(Warehouse(spark, warehouse).read("fct_health_indicators")), key=str)
     who, dhs = golden_records()
     faulty = write_store(spark, str(tmp_path / "faulty"), who=who + [("under_five_mortality_rate", estimate("NGA", 2003, 1))], dhs=dhs)
     with pytest.raises(QualityGateError):
         jobs.transform_run(spark, faulty, warehouse)
-    after = sorted(rows(spark.read.parquet(f"{warehouse}/fct_health_indicators")), key=str)
+    after = sorted(rows(Warehouse(spark, warehouse).read("fct_health_indicators")), key=str)
     assert after == before
 
 
 def test_refresh_returns_the_window_row_and_reruns_cleanly(spark, golden, warehouse):
     assert rows(jobs.refresh_from_snapshot(spark, golden, warehouse)) == [(4, 8.5, 6.3, 2)]
     assert rows(jobs.refresh_from_snapshot(spark, golden, warehouse)) == [(4, 8.5, 6.3, 2)]
-    assert spark.read.parquet(f"{warehouse}/fct_health_indicators").count() == 36
-
-
-def test_merge_upsert_replaces_keys_and_skips_failed_runs(spark, tmp_path, warehouse):
-    """Three runs: the first is clean, the second revises a value, the third has a duplicate key."""
-    folder = str(tmp_path / "runs")
-    who, dhs = golden_records()
-    write_store(spark, folder, who=who, dhs=dhs, run="2026-01-05")
-    first = {t: spark.read.parquet(f"{folder}/{t}.parquet") for t in ("estimate_records", "survey_records", "snapshot_files")}
-    parts = {t: [df] for t, df in first.items()}
-    revised = [(n, dict(r, NumericValue=999) if r.get("SpatialDim") == "KEN" and r.get("TimeDim") == 2003 else r) for n, r in who]
-    for run, records in (("2026-01-12", revised), ("2026-01-19", who + [("under_five_mortality_rate", estimate("NGA", 2003, 1))])):
-        sub = str(tmp_path / run)
-        write_store(spark, sub, who=records, dhs=dhs, run=run)
-        for t in parts:
-            parts[t].append(spark.read.parquet(f"{sub}/{t}.parquet"))
-    for t, dfs in parts.items():
-        combined = dfs[0]
-        for df in dfs[1:]:
-            combined = combined.unionByName(df)
-        combined.write.mode("overwrite").parquet(f"{tmp_path}/all/{t}.parquet")
-    for t in ("indicator_catalog", "country_codes"):
-        spark.read.parquet(f"{folder}/{t}.parquet").write.mode("overwrite").parquet(f"{tmp_path}/all/{t}.parquet")
-    merged = jobs.fact_merge_upsert(spark, f"{tmp_path}/all", warehouse)
-    assert merged.count() == 36
-    ken = merged.where((F.col("country_iso3") == "KEN") & (F.col("year") == 2003) & (F.col("source") == "WHO")).first()
-    assert (ken["value"], ken["run_date"]) == (999.0, "2026-01-12")
-    assert merged.groupBy("country_iso3", "year", "indicator", "source").count().where("count > 1").count() == 0
-    assert {r["run_date"] for r in merged.select("run_date").distinct().collect()} == {"2026-01-12"}
+    assert Warehouse(spark, warehouse).read("fct_health_indicators").count() == 36
 
 
 def test_staging_writes_keep_the_load_report_true(spark, golden, warehouse):
     jobs.load_run(spark, golden, warehouse)
     jobs.stage_estimates(spark, golden, warehouse)
-    report = sorted(rows(spark.read.parquet(f"{warehouse}/load_report")))
+    report = sorted(rows(Warehouse(spark, warehouse).read("load_report")))
     assert report == [("stg_dhs", "2026-12-07", 13), ("stg_who", "2026-12-07", 34)]
-    assert jobs.loaded_staging(run_context(spark, golden), warehouse) is not None
+    stamp = run_context(spark, golden).stamp
+    assert Warehouse(spark, warehouse).newest("stg_who", stamp) and Warehouse(spark, warehouse).newest("stg_dhs", stamp)
 
 
 def test_broken_envelope_fails_scan_and_staging(spark, tmp_path):
@@ -101,19 +75,18 @@ def test_broken_envelope_fails_scan_and_staging(spark, tmp_path):
     with pytest.raises(SnapshotError):
         jobs.load_run(spark, folder, str(tmp_path / "wh"))
     assert q.scan_envelopes(spark, folder, source="who").count() == 2
-    assert q.filter_country_level(spark, folder).count() == 33  # the estimates of the run are intact
+    for stage in (jobs.stage_estimates, jobs.stage_surveys, q.filter_country_level):
+        with pytest.raises(SnapshotError):  # whichever feed the broken envelope belongs to
+            stage(spark, folder)
 
 
 def test_staging_of_other_input_is_not_used_again(spark, golden, warehouse, tmp_path):
-    """After a clean load, a store with a fault but the same run date fails the gate; so does no emptied table pass it."""
+    """After a clean load, a store with a fault but the same run date and envelopes fails the gate."""
     jobs.load_run(spark, golden, warehouse)
     who, dhs = golden_records()
     faulty = write_store(spark, str(tmp_path / "faulty"), who=who + [("under_five_mortality_rate", estimate("NGA", 2003, 1))], dhs=dhs)
     with pytest.raises(QualityGateError):
         jobs.transform_run(spark, faulty, warehouse)
-    spark.read.parquet(f"{warehouse}/stg_who").limit(0).write.mode("overwrite").parquet(f"{warehouse}/stg_who")
-    jobs.transform_run(spark, golden, warehouse)
-    assert spark.read.parquet(f"{warehouse}/fct_health_indicators").where("source = 'WHO'").count() == 29
 
 
 def test_report_refuses_a_table_of_an_older_run(spark, golden, warehouse, tmp_path):

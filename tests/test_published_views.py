@@ -9,6 +9,7 @@ import pytest
 from gapwise.operators.quality import QualityGateError
 from gapwise.plans import jobs, queries as q
 from gapwise.sources.snapshots import SnapshotError
+from gapwise.sources.warehouse import Warehouse
 from tests.golden import U5, U5_DHS, estimate, survey, write_store
 
 
@@ -53,7 +54,7 @@ def test_dashboard_has_the_newest_values(spark, tmp_path, warehouse):
     faulty = write_store(spark, str(tmp_path / "faulty"), who + who[:1], dhs)
     with pytest.raises(QualityGateError):
         jobs.publish_dashboard(spark, faulty, warehouse)
-    assert rows(spark.read.parquet(f"{warehouse}/dashboard")) == expected
+    assert rows(Warehouse(spark, warehouse).read("dashboard")) == expected
 
 
 def write_envelope(root, run, source, name, records):
@@ -75,6 +76,6 @@ def test_latest_run_of_envelope_files_is_staged(spark, tmp_path, warehouse):
     loaded = jobs.load_envelope_files(spark, str(root), warehouse)
     found = [(r["table_name"], r["indicator"], r["country_iso3"], r["year"], r["value"], r["survey_id"]) for r in loaded.collect()]
     assert found == [("stg_who", U5, "NGA", 2001, 9.5, None)] * 2
-    assert spark.read.parquet(f"{warehouse}/stg_dhs").count() == 0
+    assert Warehouse(spark, warehouse).read("stg_dhs").count() == 0
     with pytest.raises(Exception, match="envelope without rows"):
         jobs.load_envelope_files(spark, str(root), warehouse, "2026-01-05")
