@@ -70,6 +70,11 @@ def stage_surveys(survey_records: DataFrame, run: str) -> DataFrame:
     return stage_records(survey_records.where(F.col("run_date") == F.lit(run)), SURVEY_FIELDS)
 
 
+def stage_surveys_with(survey_records: DataFrame, run: str, *more: tuple[str, str, str]) -> DataFrame:
+    """The survey staging table of one run with further fields of the records, each (column, JSON field, kind)."""
+    return stage_records(survey_records.where(F.col("run_date") == F.lit(run)), [*SURVEY_FIELDS, *more])
+
+
 def coerce_field(records: DataFrame, json_field: str, kind: str) -> DataFrame:
     """One raw field of every record row, as its JSON text and as the coerced value."""
     typed = coerce.read_fields(

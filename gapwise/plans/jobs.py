@@ -17,6 +17,7 @@ Tables in a warehouse::
     fact_current/<run>            facts merged run by run (upsert by key), as they stood after that run
     fact_history/<run>            every published fact with the runs it was valid from and to, as known after that run
     dashboard                     the newest published value of every country, indicator and source
+    inequality                    breakdown values of the latest run beside their national totals
     preview_csv/                  the browsable preview export
 """
 
@@ -35,7 +36,7 @@ from gapwise.operators import export, harmonise, history, quality, reconcile, st
 from gapwise.plans.context import RunContext, run_context
 from gapwise.schemas import HISTORY_SCHEMA, MERGED_FACT_SCHEMA, REPLAY_SCHEMA, STG_DHS_SCHEMA, STG_WHO_SCHEMA
 from gapwise.session import default_warehouse
-from gapwise.sources import snapshots
+from gapwise.sources import envelopes, snapshots
 from gapwise.sources.tables import SnapshotError, SnapshotStore, open_store, run_index
 from gapwise.sources.warehouse import Version, Warehouse, part_of
 
@@ -47,6 +48,7 @@ FACT_CURRENT = "fact_current"
 FACT_HISTORY = "fact_history"
 PREVIEW_CSV = "preview_csv"
 DASHBOARD = "dashboard"
+INEQUALITY = "inequality"
 # The facts of one source and indicator are a part of their table, which is replaced on its own.
 SERIES = ("source", "indicator")
 # The part of the history that holds the rows still valid.
@@ -233,6 +235,15 @@ def publish_dashboard(spark: SparkSession, folder: str | SnapshotStore, warehous
     return tables.open(tables.write(DASHBOARD, reconcile.newest_values(_published(ctx, tables), ctx.store.indicator_catalog)))
 
 
+def write_inequality_table(spark: SparkSession, folder: str | SnapshotStore, warehouse: str | None = None) -> DataFrame:
+    """Write the latest run's breakdown values beside their national totals, as a table of its own; returns it read back."""
+    tables, ctx = open_warehouse(spark, folder, warehouse), run_context(spark, folder)
+    fact = tables.open(checked_facts(ctx, tables))
+    surveys = staging.stage_surveys_with(ctx.store.survey_records, ctx.run, ("category", "CharacteristicCategory", staging.TEXT))
+    table = harmonise.inequality_table(ctx.stg_who(), surveys, ctx.dim(), ctx.store.indicator_catalog, fact, ctx.defaults)
+    return tables.open(tables.write(INEQUALITY, table))
+
+
 def published_fact(spark: SparkSession, folder: str | SnapshotStore, warehouse: str | None = None) -> DataFrame:
     """The published fact table of the latest run; fails when that run hasn't been published as it is now."""
     return _published(run_context(spark, folder), open_warehouse(spark, folder, warehouse))
@@ -373,6 +384,13 @@ def land_snapshot(spark: SparkSession, folder: str, root: str | None = None) ->
     return snapshots.read_raw_snapshot(spark, root)
 
 
+def write_envelope_files(spark: SparkSession, folder: str | SnapshotStore, root: str | None = None) -> DataFrame:
+    """Write every run's envelopes as a folder tree of JSON documents; returns (path, document) read back."""
+    root = root or f"{open_warehouse(spark, folder).root}/envelope_files"
+    envelopes.write_envelope_files(open_store(spark, folder), root)
+    return envelopes.read_documents(spark, root)
+
+
 # --- Merged and historical facts ----------------------------------------------------------------
 
 

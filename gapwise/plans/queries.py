@@ -308,6 +308,23 @@ def gap_pct_quantiles(spark: SparkSession, folder: str, run: str | None = None)
     return reconcile.gap_pct_quantiles(ctx.fact(), ctx.pairs(), defaults=ctx.defaults)
 
 
+def gap_explanations(spark: SparkSession, folder: str, run: str | None = None) -> DataFrame:
+    """How far survey spacing, wide bounds and revisions since the run before explain the gaps of every catalogued pair."""
+    ctx = run_context(spark, folder, run)
+    before = ctx.index.previous(ctx.run)
+    usable = before is not None and before not in {run for run, _ in ctx.index.broken}
+    earlier = run_context(spark, ctx.store, before).fact() if usable else None
+    return reconcile.gap_explanations(ctx.fact(), earlier, ctx.pairs(), ctx.defaults)
+
+
+def recommend_recall_rules(spark: SparkSession, folder: str, run: str | None = None) -> DataFrame:
+    """The recall period to keep for every survey indicator, beside the others that it reports."""
+    ctx = run_context(spark, folder, run)
+    ctx.index.require_intact(ctx.run)
+    surveys = staging.stage_surveys_with(ctx.store.survey_records, ctx.run, ("denominator", "DenominatorUnweighted", staging.INT))
+    return harmonise.recommend_recall_rules(surveys, ctx.dim(), ctx.store.indicator_catalog, ctx.defaults)
+
+
 def series_coverage(spark: SparkSession, folder: str, run: str | None = None) -> DataFrame:
     """Year coverage of every fact series."""
     return reconcile.series_coverage(run_context(spark, folder, run).fact())
