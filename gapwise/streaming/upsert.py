@@ -1,19 +1,13 @@
 """Keep the current raw estimate record per record Id from a stream of weekly runs.
 
-The stream reads a landed raw snapshot (see :mod:`gapwise.sources.snapshots`) as new Parquet files
-arrive. Each record row is keyed by its JSON ``Id``; rows without a readable Id are dropped. A
-streaming aggregation keeps, per Id, the greatest ``(run_date, row_pos)`` row with its indicator and
-record text; where a run was fetched again, the newest fetch counts. That state lives in the state store under the query's checkpoint, together with the list
-of files already read, so a restarted query resumes where it stopped and never reads a file twice.
-
-Because the kept row is a maximum, the result does not depend on the order runs arrive in, and
-replaying a run already processed changes nothing. Ids missing from later runs keep their last state.
-
-Each micro-batch emits the Ids it changed; ``foreachBatch`` merges them into the current table by
-record Id. The table is hash-partitioned into buckets of record Id, and a batch rewrites only the
-buckets it touches (dynamic partition overwrite), after materialising the merged rows with a reliable
-checkpoint so the job never reads and overwrites the same files at once. A batch replayed after a
-failure merges the same rows again, with the same result.
+The stream reads a landed raw snapshot (see :mod:`gapwise.sources.snapshots`) as new Parquet files arrive; its checkpoint lists the
+files already read, so a restarted query resumes where it stopped. Each record row is keyed by its JSON ``Id``; rows without a
+readable Id are dropped.
+
+The table itself is all the state there is. For each Id and indicator it holds the copy of the latest run: there, that of the
+envelope's newest fetch, and of that the one at the greatest position. A batch is merged into the parts of the indicators that it
+holds. Because the kept row is a maximum, the order in which runs arrive doesn't matter, and a run or batch that comes again changes
+nothing. Ids missing from later runs keep their last state.
 """
 
 from __future__ import annotations
@@ -21,126 +15,76 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType
 
 from gapwise.config import DEFAULTS
 from gapwise.functions import coerce
 from gapwise.functions.sql_text import jbigint
 from gapwise.schemas import RAW_RECORD_SCHEMA
-from gapwise.session import path_exists
+from gapwise.sources.warehouse import Warehouse, part_of
 
-STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-
-CURRENT_SCHEMA = StructType(
-    [
-        StructField("record_id", LongType(), True),
-        StructField("run_date", StringType(), True),
-        StructField("indicator_name", StringType(), True),
-        StructField("record", StringType(), True),
-        StructField("bucket", IntegerType(), True),
-    ]
-)
+CURRENT_RECORDS = "current_records"
+ENVELOPE_ORDER = ["run_date", "ingested_at", "row_pos"]
 
 
 def keyed_estimates(raw: DataFrame, feed: str = DEFAULTS.estimate_feed) -> DataFrame:
     """(record_id, run_date, row_pos, ingested_at, indicator_name, record) of a feed's rows with a readable Id."""
-    keyed = coerce.read_fields(
-        raw.where(F.col("source") == F.lit(feed)),
-        [("record_id", "Id", "bigint")],
-        ["run_date", "row_pos", "ingested_at", "indicator_name", "record"],
-    )
-    return keyed.select("record_id", "run_date", "row_pos", "ingested_at", "indicator_name", "record").where(
-        F.col("record_id").isNotNull()
-    )
-
-
-def latest_per_id(keyed: DataFrame) -> DataFrame:
-    """The greatest (run_date, row_pos, ingested_at) row per record Id; works on batch and streaming frames."""
-    latest = F.max(F.struct("run_date", "row_pos", "ingested_at", "indicator_name", "record")).alias("_latest")
-    return keyed.groupBy("record_id").agg(latest).select(
-        "record_id",
-        F.col("_latest.run_date").alias("run_date"),
-        F.col("_latest.indicator_name").alias("indicator_name"),
-        F.col("_latest.record").alias("record"),
-    )
+    kept = ["run_date", "row_pos", "ingested_at", "indicator_name", "record"]
+    keyed = coerce.read_fields(raw.where(F.col("source") == F.lit(feed)), [("record_id", "Id", "bigint")], kept)
+    return keyed.select("record_id", *kept).where(F.col("record_id").isNotNull())
 
 
-def _bucketed(df: DataFrame, buckets: int) -> DataFrame:
-    return df.withColumn("bucket", F.pmod(F.xxhash64("record_id"), F.lit(buckets)).cast("int"))
+def newest_copies(keyed: DataFrame) -> DataFrame:
+    """The copy that counts for each Id and indicator: the latest run's, there the newest fetch's, there the last one."""
+    newest = F.max(F.struct(*ENVELOPE_ORDER, "record")).alias("_newest")
+    return keyed.groupBy("record_id", "indicator_name").agg(newest).select("record_id", "indicator_name", "_newest.*")
 
 
-def read_current(spark: SparkSession, table_path: str) -> DataFrame | None:
-    return spark.read.schema(CURRENT_SCHEMA).parquet(table_path) if path_exists(spark, table_path) else None
+def latest_per_id(keyed: DataFrame) -> DataFrame:
+    """One row for each Id; where several indicators have it, the latest run's at the greatest position."""
+    latest = F.max(F.struct("run_date", "row_pos", "indicator_name", "record")).alias("_latest")
+    return newest_copies(keyed).groupBy("record_id").agg(latest).select(
+        "record_id", *(F.col(f"_latest.{c}").alias(c) for c in ("run_date", "indicator_name", "record"))
+    )
 
 
-def merge_batch(updates: DataFrame, table_path: str, buckets: int) -> None:
-    """Upsert one batch of changed Ids into the current table, rewriting only the touched buckets."""
-    spark = updates.sparkSession
-    incoming = _bucketed(updates, buckets).select(*[f.name for f in CURRENT_SCHEMA.fields])
-    existing = read_current(spark, table_path)
-    if existing is None:
-        merged = incoming
-    else:
-        touched = incoming.select("bucket").distinct()
-        kept = existing.join(touched, "bucket", "left_semi").join(incoming.select("record_id"), "record_id", "left_anti")
-        merged = kept.unionByName(incoming).checkpoint(eager=True)
-    merged.hint("rebalance", "bucket").write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
-        "bucket"
-    ).parquet(table_path)
+def merge_batch(raw: DataFrame, tables: Warehouse) -> None:
+    """Merge new raw rows into the table, rewriting only the indicators that they belong to."""
+    incoming = newest_copies(keyed_estimates(raw))
+    stored = tables.newest(CURRENT_RECORDS)
+    if stored is not None:
+        arrived = [r["part"] for r in raw.select(part_of("indicator_name").alias("part")).distinct().collect()]
+        incoming = newest_copies(tables.open(stored, arrived).unionByName(incoming))
+    tables.write_parts(CURRENT_RECORDS, incoming, part_of("indicator_name"), onto=stored)
 
 
 def start_current_records(
     spark: SparkSession,
     landing_root: str,
-    table_path: str,
+    tables: Warehouse,
     checkpoint_path: str,
-    buckets: int = 64,
     max_files_per_trigger: int | None = None,
     available_now: bool = True,
-    rocksdb_state: bool = False,
 ) -> StreamingQuery:
     """Start the stream from a landed snapshot into the current-record table.
 
     With ``available_now`` the query processes every file present and stops (a weekly job); otherwise
-    it keeps polling for new runs. ``max_files_per_trigger`` bounds the size of each micro-batch. With
-    ``rocksdb_state`` the per-Id state is kept in RocksDB on local disk instead of executor memory,
-    which large record populations need; it must be chosen before the checkpoint's first run. ``buckets``
-    must stay the same for a table; a large bucket is written by several tasks.
+    it keeps polling for new runs. ``max_files_per_trigger`` bounds the size of each micro-batch.
     """
-    provider = spark.conf.get(STATE_STORE, None)
-    if rocksdb_state:
-        spark.conf.set(STATE_STORE, "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
     reader = spark.readStream.schema(RAW_RECORD_SCHEMA).option("basePath", landing_root)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
     raw = reader.parquet(landing_root)
-    state = latest_per_id(keyed_estimates(raw))
+    writer = raw.writeStream.option("checkpointLocation", checkpoint_path).foreachBatch(lambda batch, _: merge_batch(batch, tables))
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
+    return writer.start()
 
-    def upsert(batch: DataFrame, batch_id: int) -> None:
-        merge_batch(batch, table_path, buckets)
 
-    writer = (
-        state.writeStream.outputMode("update")
-        .option("checkpointLocation", checkpoint_path)
-        .foreachBatch(upsert)
-    )
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    try:
-        return writer.start()
-    finally:
-        # The query has its own copy of the settings from its start on.
-        if rocksdb_state and provider is None:
-            spark.conf.unset(STATE_STORE)
-        elif rocksdb_state:
-            spark.conf.set(STATE_STORE, provider)
-
-
-def current_records(spark: SparkSession, table_path: str) -> DataFrame:
-    """The current-record table: one row per record Id ever seen."""
-    current = read_current(spark, table_path)
-    if current is None:
-        return spark.createDataFrame([], CURRENT_SCHEMA).drop("bucket")
-    return current.drop("bucket")
+def current_records(tables: Warehouse) -> DataFrame:
+    """(record_id, run_date, indicator_name, record): one row per record Id ever seen."""
+    stored = tables.read(CURRENT_RECORDS)
+    if stored is None:
+        return tables.spark.createDataFrame([], "record_id bigint, run_date string, indicator_name string, record string")
+    return latest_per_id(stored)
 
 
 # The final state as DuckDB SQL over the project tables: the latest copy of every readable Id.

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from gapwise.schemas import RAW_RECORD_SCHEMA
 from gapwise.sources import snapshots
+from gapwise.sources.warehouse import Warehouse
 from gapwise.streaming import upsert
 
 MANIFEST_SCHEMA = (
@@ -26,26 +27,26 @@ def land(spark, root, run, records, hour=6):
 
 
 def current(spark, table):
-    return {r["record_id"]: (r["run_date"], json.loads(r["record"])["v"]) for r in upsert.current_records(spark, table).collect()}
+    return {r["record_id"]: (r["run_date"], json.loads(r["record"])["v"]) for r in upsert.current_records(Warehouse(spark, table)).collect()}
 
 
 def test_stream_keeps_latest_record_per_id(spark, tmp_path):
     root, table, checkpoint = str(tmp_path / "landing"), str(tmp_path / "current"), str(tmp_path / "ckpt")
     # Made-up records: Id 2 appears twice in the first run (the later copy counts); the last has no Id.
     land(spark, root, "2026-01-05", [{"Id": 1, "v": "a"}, {"Id": 2, "v": "b"}, {"Id": 2, "v": "b2"}, {"v": "no id"}])
-    upsert.start_current_records(spark, root, table, checkpoint, buckets=4).awaitTermination()
+    upsert.start_current_records(spark, root, Warehouse(spark, table), checkpoint).awaitTermination()
     assert current(spark, table) == {1: ("2026-01-05", "a"), 2: ("2026-01-05", "b2")}
 
     land(spark, root, "2026-01-12", [{"Id": 2, "v": "c"}, {"Id": 3, "v": "d"}])
-    upsert.start_current_records(spark, root, table, checkpoint, buckets=4).awaitTermination()
+    upsert.start_current_records(spark, root, Warehouse(spark, table), checkpoint).awaitTermination()
     assert current(spark, table) == {1: ("2026-01-05", "a"), 2: ("2026-01-12", "c"), 3: ("2026-01-12", "d")}
 
     # A restart with nothing new changes nothing; replaying an old run changes nothing either.
-    upsert.start_current_records(spark, root, table, checkpoint, buckets=4).awaitTermination()
+    upsert.start_current_records(spark, root, Warehouse(spark, table), checkpoint).awaitTermination()
     land(spark, root, "2026-01-05", [{"Id": 1, "v": "a"}, {"Id": 2, "v": "b"}, {"Id": 2, "v": "b2"}])
-    upsert.start_current_records(spark, root, table, checkpoint, buckets=4).awaitTermination()
+    upsert.start_current_records(spark, root, Warehouse(spark, table), checkpoint).awaitTermination()
     assert current(spark, table) == {1: ("2026-01-05", "a"), 2: ("2026-01-12", "c"), 3: ("2026-01-12", "d")}
-    assert upsert.current_records(spark, table).groupBy("record_id").count().where(F.col("count") > 1).count() == 0
+    assert upsert.current_records(Warehouse(spark, table)).groupBy("record_id").count().where(F.col("count") > 1).count() == 0
 
 
 def test_newest_fetch_of_a_run_counts(spark, tmp_path):
@@ -53,7 +54,7 @@ def test_newest_fetch_of_a_run_counts(spark, tmp_path):
     # Made-up correction on the same day: the corrected text sorts before the first one.
     for hour, value in ((6, "z"), (9, "a")):
         land(spark, root, "2026-01-05", [{"Id": 1, "v": value}], hour)
-        upsert.start_current_records(spark, root, table, checkpoint, buckets=2).awaitTermination()
+        upsert.start_current_records(spark, root, Warehouse(spark, table), checkpoint).awaitTermination()
         assert current(spark, table) == {1: ("2026-01-05", value)}
 
 
@@ -65,12 +66,10 @@ def test_batch_form_agrees(spark):
     assert [(r["record_id"], json.loads(r["record"])["v"]) for r in latest] == [(7, 2)]
 
 
-def test_stream_with_rocksdb_state(spark, tmp_path):
+def test_a_corrected_fetch_with_fewer_records_counts(spark, tmp_path):
     root, table, checkpoint = str(tmp_path / "landing"), str(tmp_path / "current"), str(tmp_path / "ckpt")
-    land(spark, root, "2026-01-05", [{"Id": 1, "v": "a"}, {"Id": 2, "v": "b"}])
-    before = spark.conf.get(upsert.STATE_STORE, None)
-    query = upsert.start_current_records(spark, root, table, checkpoint, buckets=2, rocksdb_state=True)
-    assert spark.conf.get(upsert.STATE_STORE, None) == before
-    query.awaitTermination()
-    assert list((tmp_path / "ckpt" / "state").rglob("*.zip")) or list((tmp_path / "ckpt" / "state").rglob("*.changelog"))
-    assert current(spark, table) == {1: ("2026-01-05", "a"), 2: ("2026-01-05", "b")}
+    # The correction drops the first made-up record, so the second one moves up.
+    for hour, records in ((6, [{"Id": 1, "v": "a"}, {"Id": 2, "v": "b"}]), (9, [{"Id": 2, "v": "corrected"}])):
+        land(spark, root, "2026-01-05", records, hour)
+        upsert.start_current_records(spark, root, Warehouse(spark, table), checkpoint).awaitTermination()
+    assert current(spark, table) == {1: ("2026-01-05", "a"), 2: ("2026-01-05", "corrected")}
