@@ -135,6 +135,26 @@ def _deal(chunk: int, digits: int, first: np.ndarray, second: np.ndarray | None,
     return pa.table([pa.array(c, k) for c, k in zip(columns, kinds)], ["digit", "chunk", "first", "second", "doc"])
 
 
+#: A step that stands for itself only as a part of a longer one.
+_WIDE = np.uint64(0xFFFFFFFF)
+
+
+def _as_steps(digits: np.ndarray) -> np.ndarray:
+    """Sorted first digits as the first one and the steps to the next ones, four bytes each; a step too long for that takes several."""
+    upper = digits >> np.uint64(16)
+    whole, rest = np.divmod(np.diff(upper), _WIDE)
+    steps = np.full(len(rest) + int(whole.sum()), _WIDE, np.uint32)
+    steps[np.cumsum(whole + np.uint64(1)).astype(np.int64) - 1] = rest
+    return np.concatenate([upper[:1].view(np.uint32), steps])
+
+
+def _from_steps(told: bytes) -> np.ndarray:
+    """The first digits that ``_as_steps`` wrote."""
+    steps = np.frombuffer(told, np.uint32, offset=8)
+    upper = np.cumsum(np.concatenate([np.frombuffer(told, np.uint64, 1), steps]), dtype=np.uint64)
+    return upper[np.append(True, steps != _WIDE)] << np.uint64(16)
+
+
 def _join(column: pa.ChunkedArray, kind: type) -> np.ndarray:
     return np.frombuffer(b"".join(v for v in column.to_pylist() if v), kind)
 
@@ -154,8 +174,8 @@ def _join_docs(docs: pa.ChunkedArray, digits: pa.ChunkedArray) -> np.ndarray:
     return np.concatenate([np.array([], np.int64), *parts])
 
 
-def _tell(chunk: np.ndarray, kind: int, digits: np.ndarray, docs: np.ndarray | None = None, several: np.ndarray | None = None) -> pa.Table:
-    """One row for each chunk with what it has to know."""
+def _tell(chunk: np.ndarray, kind: int, digits: np.ndarray, docs: np.ndarray | None = None, several: np.ndarray | None = None, form: Callable = np.asarray) -> pa.Table:
+    """One row for each chunk with what it has to know; ``form`` is how its digits are written."""
     order = np.argsort(chunk, kind="stable")
     chunks, starts = np.unique(chunk[order], return_index=True)
     parts = list(zip(starts, [*starts[1:], len(chunk)]))
@@ -166,7 +186,7 @@ def _tell(chunk: np.ndarray, kind: int, digits: np.ndarray, docs: np.ndarray | N
     return pa.table(
         [
             pa.array(chunks, pa.int32()), pa.array([kind] * len(chunks), pa.int32()),
-            pa.array(cut(digits), pa.binary()), pa.array(cut(docs, _short), pa.binary()), pa.array(cut(several), pa.binary()),
+            pa.array(cut(digits, form), pa.binary()), pa.array(cut(docs, _short), pa.binary()), pa.array(cut(several), pa.binary()),
         ],
         ["chunk", "kind", "digits", "doc", "several"],
     )
@@ -192,17 +212,16 @@ def repeated_passages(docs: DataFrame, depth: int = 50, chunk_bytes: int = 8 <<
     def first_digits(table: pa.Table) -> pa.Table:
         found = [runs.first for _, _, runs in _batches(table["text"], _docs(table), depth)]
         dealt = _deal(table["chunk"][0].as_py(), digits, np.unique(np.concatenate(found) & _UPPER), None, None)
-        short = [np.frombuffer(v, np.uint8).reshape(-1, 8)[:, 2:].tobytes() for v in dealt["first"].to_pylist()]
-        return dealt.set_column(2, "first", pa.array(short, pa.binary()))
+        steps = [_as_steps(np.frombuffer(v, np.uint64)).tobytes() for v in dealt["first"].to_pylist()]
+        return dealt.set_column(2, "first", pa.array(steps, pa.binary()))
 
     def shared_digits(table: pa.Table) -> pa.Table:
-        short = _join(table["first"], np.uint8).reshape(-1, 6)
-        first = np.pad(short, ((0, 0), (2, 0))).view(np.uint64)[:, 0]
-        chunk = np.repeat(table["chunk"].to_numpy(), [len(v) // 6 for v in table["first"].to_pylist()])
+        sent = [_from_steps(v) for v in table["first"].to_pylist()]
+        first, chunk = np.concatenate(sent), np.repeat(table["chunk"].to_numpy(), [len(v) for v in sent])
         order = np.argsort(first, kind="stable")
         same = first[order[1:]] == first[order[:-1]]
         shared = order[np.append(same, False) | np.append(False, same)]
-        return _tell(chunk[shared], 0, first[shared])
+        return _tell(chunk[shared], 0, first[shared], form=_as_steps)
 
     def second_digits(table: pa.Table, told: pa.Table) -> pa.Table:
         if not table.num_rows:
@@ -211,7 +230,7 @@ def repeated_passages(docs: DataFrame, depth: int = 50, chunk_bytes: int = 8 <<
         batches = [(runs.first, runs.doc) for _, _, runs in _batches(table["text"], ids, depth)]
         first, doc = (np.concatenate(c) for c in zip(*batches))
         pairs = np.unique(np.rec.fromarrays([first & _UPPER, doc]))["f0"]
-        shared = np.union1d(_join(told["digits"], np.uint64), pairs[1:][pairs[1:] == pairs[:-1]])
+        shared = np.union1d(np.concatenate([np.array([], np.uint64), *map(_from_steps, told["digits"].to_pylist())]), pairs[1:][pairs[1:] == pairs[:-1]])
         for _, _, runs in _batches(table["text"], ids, depth):
             chosen = np.flatnonzero(np.isin(runs.first & _UPPER, shared))
             parts.append((runs.first[chosen], runs.seconds(chosen), runs.doc[chosen]))
