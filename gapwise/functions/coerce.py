@@ -74,13 +74,6 @@ def coerce_int(fv: Column) -> Column:
     return F.when(is_json_string(fv), from_text).otherwise(F.try_variant_get(fv, "$", "int"))
 
 
-def coerce_long(fv: Column) -> Column:
-    """A field as a 64-bit BIGINT, by the same rules as :func:`coerce_int`."""
-    text = _trimmed(fv)
-    from_text = F.when(text.rlike(INT_TEXT), text.try_cast("bigint"))
-    return F.when(is_json_string(fv), from_text).otherwise(F.try_variant_get(fv, "$", "bigint"))
-
-
 def is_unreadable(fv: Column, coerced: Column) -> Column:
     """True when a field is present and not JSON null, yet its coercion gave NULL."""
     return fv.isNotNull() & ~F.is_variant_null(fv) & coerced.isNull()
@@ -89,16 +82,6 @@ def is_unreadable(fv: Column, coerced: Column) -> Column:
 # --- Reading many fields of a record in one pass -----------------------------------------------
 
 
-def _from_text_double(text: Column) -> Column:
-    return F.when(text == F.lit("NaN"), F.lit(float("nan"))).when(
-        text.rlike(DOUBLE_TEXT), F.regexp_replace(text, "[dDfF]$", "").try_cast("double")
-    )
-
-
-def _from_text_integer(text: Column, sql_type: str) -> Column:
-    return F.when(text.rlike(INT_TEXT), text.try_cast(sql_type))
-
-
 KINDS = ("text", "int", "bigint", "double")
 
 

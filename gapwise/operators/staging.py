@@ -191,19 +191,14 @@ def filter_country_list(
 # --- Expected results as DuckDB SQL over the project tables ------------------------------------
 
 
-def _stage_sql(table: str, fields: list[tuple[str, str, str]], all_runs: bool = False) -> str:
+def _stage_sql(table: str, fields: list[tuple[str, str, str]]) -> str:
     kinds = {TEXT: jtext, INT: jint, DOUBLE: jdouble}
     cols = ",\n       ".join(f"{kinds[kind]('record', fld)} AS {name}" for name, fld, kind in fields)
-    run = "run_date, " if all_runs else ""
-    where = "" if all_runs else f" WHERE run_date = {LATEST_RUN}"
-    return f"SELECT {run}indicator_name AS indicator,\n       {cols},\n       ingested_at\nFROM {table}{where}"
+    return f"SELECT indicator_name AS indicator,\n       {cols},\n       ingested_at\nFROM {table} WHERE run_date = {LATEST_RUN}"
 
 
 STAGE_ESTIMATES_SQL = _stage_sql("estimate_records", ESTIMATE_FIELDS)
 STAGE_SURVEYS_SQL = _stage_sql("survey_records", SURVEY_FIELDS)
-# Staging of every run, with the run date as the first column.
-STAGE_ESTIMATES_ALL_RUNS_SQL = _stage_sql("estimate_records", ESTIMATE_FIELDS, all_runs=True)
-STAGE_SURVEYS_ALL_RUNS_SQL = _stage_sql("survey_records", SURVEY_FIELDS, all_runs=True)
 
 COERCE_DOUBLE_SQL = f"""
 SELECT run_date, indicator_name, row_pos,
