@@ -171,22 +171,30 @@ def write_dim_country(
     return tables.open(tables.write(DIM_COUNTRY, harmonise.dim_country(open_store(spark, folder).country_codes, countries)))
 
 
-def checked_facts(ctx: RunContext, tables: Warehouse, finished: bool = False) -> Version:
-    """The facts of a run, with the violations of every rule among their measures.
+def built_facts(ctx: RunContext, tables: Warehouse, finished: bool = False) -> Version:
+    """The facts of a run; what was built from the same input is used again.
 
-    All rules but one are measured while the facts are written; only the rule on unique keys reads them again. With ``finished``
-    the caller knows that the run's input hasn't changed since they were last built.
+    The violations of all rules but the one on unique keys are measured while the facts are written. With ``finished`` the caller
+    knows that the run's input hasn't changed since they were last built.
     """
     name = f"build/{ctx.run}"
     known = tables.newest(name, None if finished else ctx.stamp)
-    if known and "unique_key" in known.measures:
+    if known:
         return known
     catalog = ctx.store.indicator_catalog
     fact = harmonise.build_fact(*_staged(ctx, tables), ctx.dim(), catalog, ctx.defaults)
     by_source = [F.count_if(F.col("source") == tag).alias(f"rows_{tag}") for tag in (ctx.defaults.estimate_source, ctx.defaults.survey_source)]
-    written = tables.write_parts(name, fact, part_of(*SERIES), ctx.stamp, [*by_source, *quality.violation_measures(catalog, ctx.defaults)])
-    repeated = quality.count_violations(tables.open(written), "unique_key", catalog).first()["failures"]
-    return tables.switch(name, replace(written, measures=written.measures | {"unique_key": repeated}))
+    measures = [*by_source, *quality.violation_measures(catalog, ctx.defaults)]
+    return tables.write_parts(name, fact, part_of(*SERIES), ctx.stamp, measures)
+
+
+def checked_facts(ctx: RunContext, tables: Warehouse, finished: bool = False) -> Version:
+    """The facts of a run, with the violations of every rule among their measures. Only the rule on unique keys reads the facts again."""
+    facts = built_facts(ctx, tables, finished)
+    if "unique_key" in facts.measures:
+        return facts
+    repeated = quality.count_violations(tables.open(facts), "unique_key", ctx.store.indicator_catalog).first()["failures"]
+    return tables.switch(f"build/{ctx.run}", replace(facts, measures=facts.measures | {"unique_key": repeated}))
 
 
 def write_fact_candidate(
@@ -194,7 +202,7 @@ def write_fact_candidate(
 ) -> DataFrame:
     """Build the fact table of a run and return it read back; it isn't published by this."""
     tables = open_warehouse(spark, folder, warehouse)
-    return tables.open(checked_facts(run_context(spark, folder, run), tables))
+    return tables.open(built_facts(run_context(spark, folder, run), tables))
 
 
 def check_and_publish(
@@ -238,7 +246,7 @@ def publish_dashboard(spark: SparkSession, folder: str | SnapshotStore, warehous
 def write_inequality_table(spark: SparkSession, folder: str | SnapshotStore, warehouse: str | None = None) -> DataFrame:
     """Write the latest run's breakdown values beside their national totals, as a table of its own; returns it read back."""
     tables, ctx = open_warehouse(spark, folder, warehouse), run_context(spark, folder)
-    fact = tables.open(checked_facts(ctx, tables))
+    fact = tables.open(built_facts(ctx, tables))
     surveys = staging.stage_surveys_with(ctx.store.survey_records, ctx.run, ("category", "CharacteristicCategory", staging.TEXT))
     table = harmonise.inequality_table(ctx.stg_who(), surveys, ctx.dim(), ctx.store.indicator_catalog, fact, ctx.defaults)
     return tables.open(tables.write(INEQUALITY, table))
