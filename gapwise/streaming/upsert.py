@@ -24,6 +24,8 @@ from gapwise.sources.warehouse import Warehouse, part_of
 
 CURRENT_RECORDS = "current_records"
 ENVELOPE_ORDER = ["run_date", "ingested_at", "row_pos"]
+#: Rows of an indicator that one task merges; a larger indicator is cut into slices by record Id.
+SLICE_ROWS = 1_000_000
 
 
 def keyed_estimates(raw: DataFrame, feed: str = DEFAULTS.estimate_feed) -> DataFrame:
@@ -33,28 +35,42 @@ def keyed_estimates(raw: DataFrame, feed: str = DEFAULTS.estimate_feed) -> DataF
     return keyed.select("record_id", *kept).where(F.col("record_id").isNotNull())
 
 
-def newest_copies(keyed: DataFrame) -> DataFrame:
-    """The copy that counts for each Id and indicator: the latest run's, there the newest fetch's, there the last one."""
+def newest_copies(keyed: DataFrame, *dealt_by: str) -> DataFrame:
+    """The copy that counts for each Id and indicator: the latest run's, there the newest fetch's, there the last one.
+
+    Rows that were dealt out by the indicator and by columns that depend on the Id stay where they are, if these are named.
+    """
     newest = F.max(F.struct(*ENVELOPE_ORDER, "record")).alias("_newest")
-    return keyed.groupBy("record_id", "indicator_name").agg(newest).select("record_id", "indicator_name", "_newest.*")
+    return keyed.groupBy("record_id", "indicator_name", *dealt_by).agg(newest).select("record_id", "indicator_name", "_newest.*")
 
 
 def latest_per_id(keyed: DataFrame) -> DataFrame:
     """One row for each Id; where several indicators have it, the latest run's at the greatest position."""
+    return _latest_of_copies(newest_copies(keyed))
+
+
+def _latest_of_copies(copies: DataFrame) -> DataFrame:
     latest = F.max(F.struct("run_date", "row_pos", "indicator_name", "record")).alias("_latest")
-    return newest_copies(keyed).groupBy("record_id").agg(latest).select(
+    return copies.groupBy("record_id").agg(latest).select(
         "record_id", *(F.col(f"_latest.{c}").alias(c) for c in ("run_date", "indicator_name", "record"))
     )
 
 
 def merge_batch(raw: DataFrame, tables: Warehouse) -> None:
-    """Merge new raw rows into the table, rewriting only the indicators that they belong to."""
-    incoming = newest_copies(keyed_estimates(raw))
+    """Merge new raw rows into the table, rewriting only the indicators that they belong to.
+
+    The records are shuffled once, by indicator, which serves both the merge and the files written.
+    """
+    rows, names = keyed_estimates(raw), raw.select("indicator_name")
     stored = tables.newest(CURRENT_RECORDS)
     if stored is not None:
         arrived = [r["part"] for r in raw.select(part_of("indicator_name").alias("part")).distinct().collect()]
-        incoming = newest_copies(tables.open(stored, arrived).unionByName(incoming))
-    tables.write_parts(CURRENT_RECORDS, incoming, part_of("indicator_name"), onto=stored)
+        before = tables.open(stored, arrived)
+        rows, names = before.unionByName(rows), names.unionAll(before.select("indicator_name"))
+    largest = names.groupBy("indicator_name").count().agg(F.max("count")).first()[0] or 0
+    sliced = rows.withColumn("_slice", F.pmod(F.xxhash64("record_id"), F.lit(largest // SLICE_ROWS + 1)))
+    merged = newest_copies(sliced.repartition("indicator_name", "_slice"), "_slice")
+    tables.write_parts(CURRENT_RECORDS, merged, part_of("indicator_name"), onto=stored, dealt=True)
 
 
 def start_current_records(
@@ -84,7 +100,7 @@ def current_records(tables: Warehouse) -> DataFrame:
     stored = tables.read(CURRENT_RECORDS)
     if stored is None:
         return tables.spark.createDataFrame([], "record_id bigint, run_date string, indicator_name string, record string")
-    return latest_per_id(stored)
+    return _latest_of_copies(stored)
 
 
 # The final state as DuckDB SQL over the project tables: the latest copy of every readable Id.

@@ -73,3 +73,21 @@ def test_a_corrected_fetch_with_fewer_records_counts(spark, tmp_path):
         land(spark, root, "2026-01-05", records, hour)
         upsert.start_current_records(spark, root, Warehouse(spark, table), checkpoint).awaitTermination()
     assert current(spark, table) == {1: ("2026-01-05", "a"), 2: ("2026-01-05", "corrected")}
+
+
+def test_a_merge_shuffles_each_record_once(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(upsert, "SLICE_ROWS", 3)
+    tables, plans, write = Warehouse(spark, str(tmp_path / "t")), [], Warehouse.write_parts
+
+    def noted(self, name, df, part, **options):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return write(self, name, df, part, **options)
+
+    monkeypatch.setattr(Warehouse, "write_parts", noted)
+    # Made-up runs: the second one has every other Id again.
+    for run, step in (("2026-01-05", 1), ("2026-01-12", 2)):
+        rows = [(run, "who", "C1", name, "t", i, json.dumps({"Id": i, "v": run})) for name in ("a", "b") for i in range(0, 10, step)]
+        upsert.merge_batch(spark.createDataFrame(rows, RAW_RECORD_SCHEMA), tables)
+    assert [plan.split("== Initial Plan ==")[-1].count("Exchange") for plan in plans] == [1, 1]
+    assert current(spark, tables.root) == {i: ("2026-01-05" if i % 2 else "2026-01-12",) * 2 for i in range(10)}
+    assert tables.read(upsert.CURRENT_RECORDS).count() == 20
