@@ -110,6 +110,20 @@ def test_csv_lines_quote_only_when_needed(spark, tmp_path):
     assert files[0].read_text(encoding="utf-8").splitlines() == lines
 
 
+def test_one_file_is_written_in_blocks_of_whole_lines(spark, tmp_path):
+    # Made-up lines, some with a line break inside quotes or longer than a block.
+    texts = ["header"] + [f'{i},"a\nb",{"é" * (i % 40)}' for i in range(500)]
+    lines = spark.createDataFrame([*enumerate(texts, 1)], "line_no bigint, line string").repartition(5)
+    one, several = str(tmp_path / "one"), str(tmp_path / "several")
+    for path, single in ((one, True), (several, False), (one, True)):
+        export.write_csv_lines(lines, path, single_file=single)
+    assert [p.read_text(encoding="utf-8") for p in Path(one).glob("part-*")] == ["\n".join(texts) + "\n"]
+    assert sorted(p.name for p in tmp_path.iterdir()) == ["one", "several"]
+    blocks = list(export.text_blocks(several, size=64))
+    assert b"\n".join(blocks).decode() == "\n".join(texts)
+    assert len(blocks) > 100 and max(map(len, blocks)) < 64 + max(len(t.encode()) for t in texts)
+
+
 def test_preview_positions_follow_sort_order(spark, golden):
     rows = jobs.preview_rows(spark, golden).orderBy("position").collect()
     assert [r["position"] for r in rows] == list(range(1, len(rows) + 1))
