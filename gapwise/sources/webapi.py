@@ -27,10 +27,12 @@ import json
 import time
 import urllib.parse
 import urllib.request
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from datetime import datetime, timezone
-from itertools import chain, takewhile
+from itertools import batched, chain, takewhile
 
+import pyarrow as pa
 from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
 
 ROW_SCHEMA = "indicator_code string, batch int, row_pos int, record string, fetched_at string"
@@ -115,8 +117,23 @@ class IndicatorPartition(InputPartition):
         self.batch = batch
 
 
-def _record_text(row) -> str:
-    return json.dumps(row, ensure_ascii=False, separators=(",", ":"))
+_record_text = json.JSONEncoder(ensure_ascii=False, separators=(",", ":")).encode
+
+#: Records that are turned into a batch at a time.
+BATCH_RECORDS = 1000
+_ROW_TYPES = {"indicator_code": pa.string(), "batch": pa.int32(), "row_pos": pa.int32(), "record": pa.string(), "fetched_at": pa.string()}
+
+
+def _row_batches(partition: IndicatorPartition, records: Iterable, fetched_at: str) -> Iterator[pa.RecordBatch]:
+    """The rows of a partition's records, numbered from 0; only one batch of them is held at a time."""
+    first = 0
+    for some in batched(records, BATCH_RECORDS):
+        size = len(some)
+        columns = [
+            [partition.indicator_code] * size, [partition.batch] * size, range(first, first + size), map(_record_text, some), [fetched_at] * size
+        ]
+        yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, _ROW_TYPES.values())], list(_ROW_TYPES))
+        first += size
 
 
 def _now() -> str:
@@ -136,8 +153,7 @@ class _ODataReader(DataSourceReader):
         countries = " or ".join(f"SpatialDim eq '{c}'" for c in partition.countries)
         fetched_at = _now()
         answer = Client(self.opts)(partition.indicator_code, **({"$filter": countries} if countries else {}))
-        for place, record in enumerate(answer.get("value") or ()):
-            yield partition.indicator_code, partition.batch, place, _record_text(record), fetched_at
+        return _row_batches(partition, answer.get("value") or (), fetched_at)
 
 
 class _PagedReader(DataSourceReader):
@@ -158,8 +174,7 @@ class _PagedReader(DataSourceReader):
         first = fetch(1)
         pages = chain([first], map(fetch, range(2, (first.get("TotalPages") or 1) + 1)))
         records = chain.from_iterable(takewhile(bool, (page.get("Data") for page in pages)))
-        for place, record in enumerate(records):
-            yield partition.indicator_code, 0, place, _record_text(record), fetched_at
+        return _row_batches(partition, records, fetched_at)
 
 
 class ODataIndicatorSource(DataSource):

@@ -61,3 +61,16 @@ def test_three_failures_fail_the_job(spark, tmp_path):
     with pytest.raises(Exception, match="Python worker"):
         read(spark, "gapwise_odata", "down", str(calls), indicators="A", countries="NGA")
     assert len(os.listdir(calls)) == 3
+
+
+def test_fetched_records_become_rows_a_batch_at_a_time():
+    taken = []
+    records = (taken.append(n) or {"Id": n, "name": "é"} for n in range(2500))
+    batches = webapi._row_batches(webapi.IndicatorPartition("I1", ["KEN"], 3), records, "now")
+    first = next(batches)
+    assert len(taken) == first.num_rows == webapi.BATCH_RECORDS
+    rows = [first, *batches]
+    assert [p for b in rows for p in b.column(2).to_pylist()] == list(range(2500))
+    assert rows[-1].slice(499).to_pylist() == [
+        {"indicator_code": "I1", "batch": 3, "row_pos": 2499, "record": '{"Id":2499,"name":"é"}', "fetched_at": "now"}
+    ]
