@@ -124,6 +124,14 @@ def test_one_file_is_written_in_blocks_of_whole_lines(spark, tmp_path):
     assert len(blocks) > 100 and max(map(len, blocks)) < 64 + max(len(t.encode()) for t in texts)
 
 
+def test_sort_tasks_get_a_bounded_share_of_the_rows(spark, monkeypatch):
+    monkeypatch.setattr(export, "TASK_ROWS", 20)
+    lines = spark.range(1000).selectExpr("1000 - id AS line_no")
+    parts = [[r["line_no"] for r in part] for part in export._sorted_in_parts(lines, "line_no").rdd.glom().collect()]
+    assert [n for part in parts for n in part] == list(range(1, 1001))
+    assert max(map(len, parts)) <= 60
+
+
 def test_preview_positions_follow_sort_order(spark, golden):
     rows = jobs.preview_rows(spark, golden).orderBy("position").collect()
     assert [r["position"] for r in rows] == list(range(1, len(rows) + 1))
