@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import random
 import re
+import time
 
 import numpy as np
 import pytest
@@ -277,6 +278,23 @@ def test_edit_distance_is_exact_for_long_lines():
     assert line_dedup.within_edits(list(a), list(b), np.array(most)).tolist() == list(close)
 
 
+def test_single_long_pairs_are_compared_like_many():
+    rng = random.Random(9)
+    for n in (1, 40, 300, 900):
+        for share in (0, 0.03, 0.1, 0.6):
+            a = "".join(rng.choice("abcdé語") for _ in range(n))
+            b = "".join(rng.choice("abx") if rng.random() < share else c for c in a if rng.random() < 1 - share / 3)
+            distance = _distance(a, b)
+            for most in {max(len(a) - len(b), distance + k) for k in (-1, 0, 1, 70)}:
+                found = line_dedup._edits_of_pair(a, b, most)
+                assert found == distance if distance <= most else found > most
+    # Many such lines in one corpus took minutes when a column of all pairs was worked on at a time.
+    long = "".join(rng.choice("abcdefgh ") for _ in range(30_000))
+    start = time.process_time()
+    assert line_dedup.within_edits([long] * 2, [long[:-50], long[::-1]], np.array([3000, 3000])).tolist() == [True, False]
+    assert time.process_time() - start < 5
+
+
 def test_empty_tables(spark, no_docs):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     items = spark.createDataFrame([], "item_id string, text string")
