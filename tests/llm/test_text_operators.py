@@ -10,6 +10,7 @@ import time
 import numpy as np
 import pytest
 import xxhash
+from pyspark.sql import functions as F
 
 from gapwise.llm import chat, decontaminate, html_text, line_dedup, packing, quality, secret_scan, simhash, suffix_dedup, toxicity
 
@@ -250,6 +251,31 @@ def test_longer_lines_may_differ_by_more_edits(spark):
     assert got == {0: texts[0], 1: "\n".join(others)}
 
 
+def test_no_close_line_is_left_out(spark):
+    """Edits all over a line, up to a tenth of its length, so that close lines share no long stretch."""
+    rng = random.Random(10)
+    lines = []
+    for n in range(80):
+        line = rng.choice(lines) if n % 4 else _text(rng, rng.choice((10, 20, 40)))
+        places = range(rng.randrange(11), len(line), rng.choice((9, 11, 13)))
+        lines.append("".join(rng.choice(("#", "", c + "+")) if at in places else c for at, c in enumerate(line)) if n % 4 else line)
+    repeated = [
+        any(_distance(line, other) <= max(2, max(len(line), len(other)) // 10) for other in lines[:n] if abs(len(line) - len(other)) < 30)
+        for n, line in enumerate(lines)
+    ]
+    assert 15 < sum(repeated) < 70
+    table = spark.createDataFrame([*enumerate(lines)], "doc_id bigint, text string")
+    got = {r["doc_id"]: r["text"] for r in line_dedup.remove_repeated_lines(table, chars_per_edit=10).collect()}
+    assert got == {n: "" if repeated[n] else line for n, line in enumerate(lines)}
+    first = F.min(F.struct("doc_id", "at")).alias("first")
+    known = line_dedup._lines(table, 12).groupBy("line").agg(F.min("size").alias("size"), first, F.count("*").alias("n"))
+    assert line_dedup.close_lines(table, known, 40, 2, 10, block_chars=500).count() == sum(repeated)
+
+
+def test_lines_of_like_length_share_a_block():
+    assert line_dedup.plan_blocks([(40, 2), (41, 1), (50, 9), (60, 1), (61, 1)], 200) == [(40, 0, 1), (41, 0, 1), (50, 1, 3), (60, 4, 1), (61, 4, 1)]
+
+
 def test_short_lines_go_if_they_are_copies(spark):
     texts = ["All rights reserved.\nYes.\n\nThe river was old.", "Yes.\n\n All rights reserved.\nThe river was cold.", "All rights reserved."]
     table = spark.createDataFrame([*enumerate(texts)], "doc_id bigint, text string")
