@@ -6,8 +6,10 @@ import os
 import random
 import re
 import time
+import tracemalloc
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import xxhash
 from pyspark.sql import functions as F
@@ -321,6 +323,20 @@ def test_single_long_pairs_are_compared_like_many():
     assert time.process_time() - start < 5
 
 
+def test_comparing_lines_takes_little_memory():
+    rng = random.Random(11)
+    lines = ["".join(rng.choices("abcdefgh ", k=400)) for _ in range(5000)]
+    lines[-1] = lines[7][:200] + "#" + lines[7][201:]
+    table = pa.table({"line": range(5000), "doc_id": range(5000), "at": [0] * 5000, "clean": lines})
+    tracemalloc.start()
+    block = line_dedup.LineBlock(table)
+    line_dedup.mark_repeated(block, block, 2, 10)
+    most = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert np.flatnonzero(block.repeated).tolist() == [4999]
+    assert most < 34 * 400 * 5000
+
+
 def test_empty_tables(spark, no_docs):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     items = spark.createDataFrame([], "item_id string, text string")
