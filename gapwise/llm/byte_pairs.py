@@ -10,9 +10,10 @@ work grows with a piece's length, however long it is.
 from __future__ import annotations
 
 import base64
+import re
 from array import array
 from collections.abc import Iterator
-from functools import cache, lru_cache
+from functools import cache, cached_property, lru_cache
 
 import ahocorasick
 import numpy as np
@@ -22,6 +23,8 @@ from pyspark.sql import DataFrame, functions as F
 
 # The split pattern of the vocabularies that this module reads; each match is encoded on its own.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# The same for texts of ASCII characters alone; ``re`` splits these in less than half the time.
+ASCII_SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?[A-Za-z]+| ?[0-9]+| ?[^\t-\r A-Za-z0-9]+|[\t-\r ]+(?![^\t-\r ])|[\t-\r ]+"""
 
 
 class BytePairCodec:
@@ -36,6 +39,7 @@ class BytePairCodec:
             self.ranks = {base64.b64decode(token): int(rank) for token, rank in lines}
         self.bytes_of = {rank: token for token, rank in self.ranks.items()}
         self.pieces = regex.compile(split).findall
+        self.ascii_pieces = re.compile(ASCII_SPLIT).findall if split == SPLIT else self.pieces
         self.known: dict[str, bytes] = {}
         self.remembered = remembered
         # The automaton reads text, so each byte stands for the character with its number.
@@ -92,7 +96,7 @@ class BytePairCodec:
 
     def encode(self, text: str) -> np.ndarray:
         """The ids of a text, as unsigned 32-bit integers."""
-        pieces, known = self.pieces(text), self.known
+        pieces, known = (self.ascii_pieces if text.isascii() else self.pieces)(text), self.known
         found = list(map(known.get, pieces))
         if None in found:
             for at, piece in enumerate(pieces):
@@ -106,6 +110,23 @@ class BytePairCodec:
         """The bytes that ids stand for."""
         return b"".join(map(self.bytes_of.__getitem__, ids))
 
+    @cached_property
+    def tokens(self) -> pa.Array:
+        """The bytes of every token, each at the place that its id names."""
+        return pa.array(map(self.bytes_of.get, range(max(self.bytes_of) + 1)), pa.large_binary())
+
+    def decode_all(self, ids: pa.ListArray) -> Iterator[bytes]:
+        """What ``decode`` gives for each of some lists; a null gives no bytes."""
+        for own in ids:
+            if not own.is_valid or not len(own):
+                yield b""
+                continue
+            found = self.tokens.take(own.values)
+            if found.null_count:
+                raise KeyError("an id that the vocabulary doesn't have")
+            # The tokens' bytes lie side by side, so together they are the text.
+            yield found.buffers()[2].to_pybytes()
+
 
 @cache
 def shared_codec(path: str) -> BytePairCodec:
@@ -139,7 +160,7 @@ def decode_ids(encoded: DataFrame, ranks_path: str) -> DataFrame:
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codec = shared_codec(ranks_path)
         for batch in batches:
-            texts = pa.array([codec.decode(ids.values.to_pylist() if ids.is_valid else []) for ids in batch.column(1)], pa.binary())
+            texts = pa.array(codec.decode_all(batch.column(1)), pa.binary())
             yield pa.RecordBatch.from_arrays([*batch.columns, texts], ["doc_id", "ids", "decoded"])
 
     return encoded.select("doc_id", "ids").mapInArrow(decode, "doc_id bigint, ids array<int>, decoded binary")

@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import random
 
+import pyarrow as pa
 import pytest
 import tiktoken
 from hypothesis import given, settings, strategies as st
@@ -42,6 +43,22 @@ def test_long_pieces_take_time_with_their_length(codec, expected):
     assert codec.decode(codec.encode(letters * 50).tolist()) == (letters * 50).encode()
 
 
+def test_texts_of_ascii_alone_are_split_like_any_other(codec):
+    rng = random.Random(5)
+    every = "".join(map(chr, range(128)))
+    for _ in range(3000):
+        text = "".join(rng.choices(every if rng.random() < 0.5 else "a1'stvrelmd_ \t\n\x1c\x1f", k=rng.randint(0, 40)))
+        assert codec.ascii_pieces(text) == codec.pieces(text)
+
+
+def test_lists_of_ids_are_decoded_like_single_ones(codec):
+    texts = ["one two", "", "é漢字", "x" * 1000]
+    ids = [codec.encode(text).tolist() for text in texts]
+    assert list(codec.decode_all(pa.array([*ids, None], pa.list_(pa.int32())).slice(1))) == [*(text.encode() for text in texts[1:]), b""]
+    with pytest.raises(LookupError):
+        list(codec.decode_all(pa.array([[1, 2_000_000]], pa.list_(pa.int32()))))
+
+
 def test_a_small_vocabulary_where_the_longest_token_is_wrong(tmp_path):
     """With ab before bc before abc, the merges of 'abcd' never reach cd, though a reading from the left may try it."""
     import base64
